@@ -1,0 +1,20 @@
+"""Joins against small tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 100_000) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if it is proven small.
+
+    The small side is counted first (an inexpensive aggregate over a table
+    that is expected to hold a few rows).  Up to ``max_rows`` it is
+    broadcast; beyond that the join is left to the planner, which shuffles
+    both sides (with adaptive skew splitting) instead of shipping an
+    unbounded table to every executor.
+    """
+    rows = small.limit(max_rows + 1).count()
+    right = F.broadcast(small) if rows <= max_rows else small
+    return big.join(right, on=on, how=how)

@@ -17,6 +17,7 @@ import logging
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -78,3 +79,32 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "basketlens", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Jobs with Pandas steps run package code on executors.  When the package
+    is not installed there, it is zipped once per application into the
+    shared work folder and registered with ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import basketlens
+
+    package_dir = os.path.dirname(os.path.abspath(basketlens.__file__))
+    target = work_dir(spark, "code")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "basketlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -150,3 +150,26 @@ def customer_feature_build(spark: SparkSession, tables_dir: str, out_dir: str |
     weekly = feat.weekly_revenue(clean).orderBy(F.col("Date").asc_nulls_first()).coalesce(1)
     write_parquet(weekly, os.path.join(base, "revenue_timeseries"))
     return spark.read.parquet(os.path.join(base, "rfm_features"))
+
+
+# Per-customer state over the clean lines: last purchase time, lines, exact spend (DuckDB).
+CUSTOMER_STATE_SQL = f"""
+WITH {CLEAN_LINES_SQL}
+SELECT CustomerID, max(InvoiceDate) AS LastPurchase, count(*) AS Frequency, {SPEND_TOTAL_SQL} AS Monetary
+FROM clean GROUP BY CustomerID"""
+
+
+def customer_feature_merge(spark: SparkSession, tables_dir: str, cutoff=None, out_dir: str | None = None) -> DataFrame:
+    """Totals from lines loaded before a cutoff, merged with the lines loaded after it.
+
+    The default cutoff is the median load time of the table, so both parts
+    carry work.  The result equals totals rebuilt from all lines.
+    """
+    from basketlens.streaming.jobs import merge_new_lines
+
+    lines = read_table(spark, tables_dir, "invoice_lines")
+    if cutoff is None:
+        cutoff = lines.agg(F.percentile_approx(F.col("LoadedAt").cast("timestamp").cast("double"), 0.5).alias("t")).first()["t"]
+        cutoff = F.timestamp_seconds(F.lit(cutoff)).cast("timestamp_ntz") if cutoff is not None else F.lit(None)
+    table = os.path.join(out_dir or work_dir(spark, "customer_merge"), "customer_totals")
+    return merge_new_lines(spark, lines, cutoff, table)

@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from basketlens.sources.tables import EXPORT_SCHEMA
 
+NULL_MARK = "\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -49,18 +51,27 @@ def write_csv(df: DataFrame, path: str) -> str:
         .option("nullValue", "")
         .option("lineSep", "\n")
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
-    """Typed CSV scan with a header; fields that do not parse become null."""
+    """Typed CSV scan with a header; fields that do not parse become null.
+
+    An empty field reads as null and a quoted empty field (``""``) as an
+    empty string: the parser marks empty fields with a NUL character, which
+    written text never holds, and that marker is read as null.
+    """
     return (
         spark.read.options(**CSV_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("emptyValue", "")
-        .option("nullValue", "")
+        .option("nullValue", NULL_MARK)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .schema(schema)
         .csv(path)
     )

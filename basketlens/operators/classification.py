@@ -166,8 +166,17 @@ def cross_validate(train: DataFrame, family: str, settings: list[dict[str, float
     return [float(m) for m in fitted.avgMetrics]
 
 
+def without_summary(model):
+    """A copy of a fitted model without its training summary.
+
+    The summary holds the session; a model that keeps it cannot be shipped
+    to executors inside a scoring task.
+    """
+    return model.copy()
+
+
 def fit_family(train: DataFrame, family: str, setting: dict[str, float] | None = None, seed: int = 42):
-    return classifier(family, seed, **estimator_params(family, setting or {})).fit(train)
+    return without_summary(classifier(family, seed, **estimator_params(family, setting or {})).fit(train))
 
 
 def churn_pipeline(feature_cols: list[str], seed: int = 42, trees: int = 20, depth: int = 5) -> Pipeline:

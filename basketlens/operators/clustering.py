@@ -18,7 +18,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.joins import join_small
 
 RFM_COLUMNS = ["Recency", "Frequency", "Monetary"]
 MAX_CLUSTERS = 10_000
@@ -65,34 +64,44 @@ def cluster_stats(assigned: DataFrame, segment: str, features: str = "features")
     return norms.join(vectors.select(segment, F.transform("_parts", lambda p: p["_sx"]).alias("s")), segment)
 
 
-def cluster_wcss(assigned: DataFrame, segment: str, features: str = "features") -> DataFrame:
-    """One row: sum of squared distances from each vector to its cluster mean."""
-    stats = cluster_stats(assigned, segment, features)
-    means = stats.select(segment, F.transform("s", lambda x: x / F.col("n")).alias("_mean"))
-    joined = join_small(assigned.select(segment, features), means, on=segment, max_rows=MAX_CLUSTERS)
-    diff = F.zip_with(F.col(features), F.col("_mean"), lambda x, m: (x - m) * (x - m))
-    return joined.agg(F.coalesce(F.sum(F.aggregate(diff, F.lit(0.0), lambda acc, x: acc + x)), F.lit(0.0)).alias("wcss"))
+def cluster_scores(assigned: DataFrame, segment: str, features: str = "features") -> DataFrame:
+    """One row: WCSS and mean silhouette (squared Euclidean) of an assignment.
 
+    Two passes: per-cluster statistics (a few numbers per cluster, collected
+    as literals), then one aggregate over the points.
 
-def cluster_silhouette(assigned: DataFrame, segment: str, features: str = "features") -> DataFrame:
-    """One row: mean silhouette on squared Euclidean distance; null if < 2 clusters.
-
-    For a point x and cluster C, the mean squared distance to C's members is
-    ``|x|^2 - 2 x.s_C / n_C + q_C / n_C``.  Its own cluster's mean excludes
-    the point itself (a = n/(n-1) times that); b is the least mean over the
-    other clusters.  A point alone in its cluster, or with a = b = 0,
-    scores 0.
+    WCSS is the sum of squared distances from each vector to its cluster
+    mean.  For the silhouette, the mean squared distance from a point x to
+    cluster C's members is ``|x|^2 - 2 x.s_C / n_C + q_C / n_C``; for its own
+    cluster the point itself is excluded (a = n/(n-1) times that), and b is
+    the least mean over the other clusters.  A point alone in its cluster,
+    or with a = b = 0, scores 0; the silhouette is null with fewer than two
+    clusters.
     """
-    stats = cluster_stats(assigned, segment, features)
-    packed = stats.agg(F.collect_list(F.struct(F.col(segment).alias("c"), "n", "s", "q")).alias("_clusters"), F.count(F.lit(1)).alias("_k"))
+    rows = cluster_stats(assigned, segment, features).limit(MAX_CLUSTERS + 1).collect()
+    if len(rows) > MAX_CLUSTERS:
+        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
+    if not rows:
+        return assigned.sparkSession.createDataFrame([(0.0, None)], "wcss double, silhouette double")
+    clusters = F.array(
+        *[
+            F.struct(
+                F.lit(r[segment]).alias("c"),
+                F.lit(float(r["n"])).alias("n"),
+                F.array(*[F.lit(float(v)) for v in r["s"]]).alias("s"),
+                F.lit(float(r["q"])).alias("q"),
+            )
+            for r in rows
+        ]
+    )
     x = F.col(features)
     xx = _squared_norm(x)
 
     def mean_sq(c: Column) -> Column:
         return xx - 2.0 * _dot(x, c["s"]) / c["n"] + c["q"] / c["n"]
 
-    own = F.filter("_clusters", lambda c: c["c"] == F.col(segment))[0]
-    others = F.transform(F.filter("_clusters", lambda c: c["c"] != F.col(segment)), mean_sq)
+    own = F.filter(clusters, lambda c: c["c"] == F.col(segment))[0]
+    others = F.transform(F.filter(clusters, lambda c: c["c"] != F.col(segment)), mean_sq)
     a = own["n"] * mean_sq(own) / (own["n"] - 1)
     b = F.array_min(others)
     score = (
@@ -100,8 +109,24 @@ def cluster_silhouette(assigned: DataFrame, segment: str, features: str = "featu
         .when((a == 0) & (b == 0), F.lit(0.0))
         .otherwise((b - a) / F.greatest(a, b))
     )
-    scored = assigned.select(segment, features).crossJoin(F.broadcast(packed)).select(score.alias("_score"), "_k")
-    return scored.agg(F.when(F.max("_k") >= 2, F.avg("_score")).cast("double").alias("silhouette"))
+    to_mean = F.aggregate(
+        F.zip_with(x, own["s"], lambda v, total: (v - total / own["n"]) * (v - total / own["n"])),
+        F.lit(0.0),
+        lambda acc, v: acc + v,
+    )
+    scored = assigned.select(score.alias("_score"), to_mean.alias("_sq"))
+    silhouette = F.avg("_score") if len(rows) >= 2 else F.lit(None)
+    return scored.agg(F.coalesce(F.sum("_sq"), F.lit(0.0)).alias("wcss"), silhouette.cast("double").alias("silhouette"))
+
+
+def cluster_wcss(assigned: DataFrame, segment: str, features: str = "features") -> DataFrame:
+    """One row: sum of squared distances from each vector to its cluster mean."""
+    return cluster_scores(assigned, segment, features).select("wcss")
+
+
+def cluster_silhouette(assigned: DataFrame, segment: str, features: str = "features") -> DataFrame:
+    """One row: mean silhouette on squared Euclidean distance; null if < 2 clusters."""
+    return cluster_scores(assigned, segment, features).select("silhouette")
 
 
 def stable_layout(df: DataFrame, key: str = "CustomerID", rows_per_partition: int = 200_000) -> DataFrame:

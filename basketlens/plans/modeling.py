@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -51,19 +52,25 @@ def kmeans_assignment(spark: SparkSession, tables_dir: str, k: int = 4, seed: in
     return clu.assign_clusters(model, vectors).select("CustomerID", "Customer_Segment")
 
 
-def sweep(vectors: DataFrame, ks: range = range(2, 11), seed: int = 42) -> tuple[DataFrame, dict]:
-    """Fit k-means for each k; WCSS and silhouette recomputed on each assignment."""
+def sweep(vectors: DataFrame, ks: range = range(2, 11), seed: int = 42, parallelism: int = 8) -> tuple[DataFrame, dict]:
+    """Fit k-means for each k; WCSS and silhouette recomputed on each assignment.
+
+    The fits are independent, so they are submitted as concurrent Spark jobs
+    from a small thread pool and share the cluster's cores.
+    """
     spark = vectors.sparkSession
-    rows, models = [], {}
-    for k in ks:
+
+    def fit_and_score(k: int):
         model = clu.fit_kmeans(vectors, k, seed)
-        assigned = clu.persist(clu.assign_clusters(model, vectors).select("Customer_Segment", "features"))
-        wcss = clu.cluster_wcss(assigned, "Customer_Segment").first()["wcss"]
-        silhouette = clu.cluster_silhouette(assigned, "Customer_Segment").first()["silhouette"]
-        assigned.unpersist()
-        rows.append((k, float(wcss), None if silhouette is None else float(silhouette)))
-        models[k] = model
-        log.info("k=%d WCSS=%.4f silhouette=%s", k, wcss, silhouette)
+        assigned = clu.assign_clusters(model, vectors).select("Customer_Segment", "features")
+        scores = clu.cluster_scores(assigned, "Customer_Segment").first()
+        log.info("k=%d WCSS=%.4f silhouette=%s", k, scores["wcss"], scores["silhouette"])
+        return k, model, float(scores["wcss"]), scores["silhouette"]
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+        results = list(pool.map(fit_and_score, ks))
+    rows = [(k, wcss, None if sil is None else float(sil)) for k, _, wcss, sil in results]
+    models = {k: model for k, model, _, _ in results}
     curve = spark.createDataFrame(rows, "k int, WCSS double, Silhouette double")
     return curve, models
 
@@ -157,18 +164,48 @@ def _grid(spark: SparkSession, tables_dir: str) -> cls.Grid:
     return cls.read_grid(read_table(spark, tables_dir, "tuning_grid"))
 
 
+def _tune(train: DataFrame, grid: cls.Grid, parallelism: int = 8) -> dict[str, tuple[list[dict], list[float]]]:
+    """Cross-validated accuracy of every setting of every family, fits run concurrently."""
+    tasks = []
+    for family in cls.FAMILIES:
+        settings = cls.settings_of(family, grid.families.get(family, {}))
+        for i, setting in enumerate(settings):
+            for fold in range(3):
+                tasks.append((family, i, setting, fold))
+    folded = train.withColumn("fold", F.col("bucket") % 3)
+
+    def run(task):
+        family, i, setting, fold = task
+        model = cls.fit_family(folded.filter(F.col("fold") != fold), family, setting)
+        held = folded.filter(F.col("fold") == fold)
+        return family, i, cls.accuracy(cls.predictions(model, held, [])).first()["accuracy"]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(run, tasks))
+    out = {}
+    for family in cls.FAMILIES:
+        settings = cls.settings_of(family, grid.families.get(family, {}))
+        per_setting = [[acc for f, i, acc in results if f == family and i == j and acc is not None] for j in range(len(settings))]
+        out[family] = (settings, [sum(v) / len(v) if v else 0.0 for v in per_setting])
+    return out
+
+
+def _best(scores: list[float]) -> int:
+    """Index of the highest score; the first in grid order wins ties."""
+    return max(range(len(scores)), key=lambda i: (scores[i], -i))
+
+
 def classifier_grid_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """3-fold cross-validated accuracy of every grid setting; the best per family marked."""
     data = classifier_input(spark, tables_dir)
-    train = data.filter(F.col("split") == "train")
-    grid = _grid(spark, tables_dir)
+    tuned = _tune(data.filter(F.col("split") == "train"), _grid(spark, tables_dir))
     rows = []
     for family in cls.FAMILIES:
-        settings = cls.settings_of(family, grid.families.get(family, {}))
-        scores = cls.cross_validate(train, family, settings)
-        best = max(range(len(scores)), key=lambda i: (scores[i], -i))
+        settings, scores = tuned[family]
+        best = _best(scores)
         for i, (setting, score) in enumerate(zip(settings, scores)):
-            rows.append((family, cls.params_text(family, setting), score, i == best))
+            rows.append((family, cls.params_text(family, setting), float(score), i == best))
+    data.unpersist()
     return spark.createDataFrame(rows, "model string, params string, mean_accuracy double, is_best boolean")
 
 
@@ -181,20 +218,22 @@ def segment_classifier_training(spark: SparkSession, tables_dir: str, out_dir: s
     base = out_dir or work_dir(spark, "segment_classifiers")
     data = classifier_input(spark, tables_dir)
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
-    grid = _grid(spark, tables_dir)
-    rows = []
-    for family in cls.FAMILIES:
-        settings = cls.settings_of(family, grid.families.get(family, {}))
-        scores = cls.cross_validate(train, family, settings)
-        best = settings[max(range(len(scores)), key=lambda i: (scores[i], -i))]
+    tuned = _tune(train, _grid(spark, tables_dir))
+
+    def refit(family: str):
+        settings, scores = tuned[family]
+        best = settings[_best(scores)]
         model = cls.fit_family(train, family, best)
         model.write().overwrite().save(os.path.join(base, "models", family))
         acc = cls.accuracy(cls.predictions(model, test, ["CustomerID"])).first()["accuracy"]
         text = cls.params_text(family, best)
-        rows.append((family, text, acc))
         log.info("%s: best %s, held-out accuracy %s", family, text or "(defaults)", acc)
         result = spark.createDataFrame([(acc,)], "accuracy double")
         append_run_log(metrics_long(result, family, ["accuracy"], params=dict(best) or None), os.path.join(base, "run_log"))
+        return family, text, acc
+
+    with ThreadPoolExecutor(max_workers=len(cls.FAMILIES)) as pool:
+        rows = list(pool.map(refit, cls.FAMILIES))
     data.unpersist()
     return spark.createDataFrame(rows, "model string, best_params string, accuracy double")
 
@@ -232,7 +271,7 @@ def churn_model_training(spark: SparkSession, tables_dir: str, out_dir: str | No
         "CustomerID", "split", "is_churned", F.unix_date("LastPurchase").cast("double").alias("last_day"), F.col("is_churned").cast("double").alias("label")
     )
     data = clu.persist(clu.stable_layout(data))
-    model = cls.churn_pipeline(["last_day"]).fit(data.filter(F.col("split") == "train"))
+    model = cls.without_summary(cls.churn_pipeline(["last_day"]).fit(data.filter(F.col("split") == "train")))
     cls.save_model(model, os.path.join(base, "churn_model"))
     scored = model.transform(data.filter(F.col("split") == "test")).select(
         "CustomerID", "split", "is_churned", cls.positive_probability().alias("churn_probability")
@@ -274,5 +313,5 @@ def churn_model_time_split(spark: SparkSession, tables_dir: str, horizon_days: i
     )
     data = cls.with_split(data).withColumn("label", F.col("churned").cast("double"))
     data = clu.persist(clu.stable_layout(data))
-    model = cls.churn_pipeline(["Recency", "Frequency", "Monetary"]).fit(data.filter(F.col("split") == "train"))
+    model = cls.without_summary(cls.churn_pipeline(["Recency", "Frequency", "Monetary"]).fit(data.filter(F.col("split") == "train")))
     return model.transform(data).select("CustomerID", "split", "churned", cls.positive_probability().alias("churn_probability"))

@@ -80,7 +80,22 @@ def with_line_spend(tx: DataFrame) -> DataFrame:
 
 def export_columns_snake_case(tx: DataFrame) -> DataFrame:
     """The export columns under lower snake-case names; load columns dropped."""
-    return tx.select(*[F.col(c).alias(SNAKE_CASE[c]) for c in EXPORT_COLUMNS])
+    return project_columns(tx, keep=EXPORT_COLUMNS, rename=SNAKE_CASE)
+
+
+def project_columns(
+    df: DataFrame,
+    keep: list[str] | None = None,
+    rename: dict[str, str] | None = None,
+    drop: list[str] = (),
+    drop_containing: list[str] = (),
+) -> DataFrame:
+    """Select ``keep`` (all when None), rename, drop names if present, drop names holding a substring."""
+    out = df.select(*keep) if keep is not None else df
+    if rename:
+        out = out.withColumnsRenamed(rename)
+    doomed = [c for c in out.columns if c in set(drop) or any(part in c for part in drop_containing)]
+    return out.drop(*doomed)
 
 
 def _row_counts(raw: DataFrame) -> DataFrame:

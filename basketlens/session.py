@@ -13,6 +13,7 @@ output with it.
 
 from __future__ import annotations
 
+import io
 import logging
 import os
 import tempfile
@@ -88,8 +89,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
     Jobs with Pandas steps run package code on executors.  When the package
-    is not installed there, it is zipped once per application into the
-    shared work folder and registered with ``addPyFile``.
+    is not installed there, it is zipped in memory once per application,
+    written to the shared work folder and registered with ``addPyFile``.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
@@ -97,19 +98,31 @@ def ship_package(spark: SparkSession) -> None:
     import basketlens
 
     package_dir = os.path.dirname(os.path.abspath(basketlens.__file__))
-    target = work_dir(spark, "code")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "basketlens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = os.path.join(work_dir(spark, "code"), "basketlens.zip")
+    write_bytes(spark, archive, buffer.getvalue())
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file on whatever file system the path names (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hadoop_path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm

@@ -171,8 +171,10 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     ``quantity_not_positive`` and ``customer_missing`` are row filters.  Of
     the rows that pass them and are equal in the export columns, the one with
     the earliest ``LoadedAt`` (then smallest ``SourceFile``) is kept and the
-    rest are ``duplicate``.  Identical rows are counted, not windowed, so a
-    group of copies holding a large share of the table costs one aggregate.
+    rest are ``duplicate``.  Fully identical rows are first collapsed into one
+    row with a count (map-side combined), so the window that picks the keeper
+    only sees the distinct loads of a line; the copies are expanded again in
+    chunks spread over tasks.
     """
     cols = EXPORT_COLUMNS + ["SourceFile", "LoadedAt"]
     reason = (

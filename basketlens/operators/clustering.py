@@ -6,8 +6,9 @@ are made only at the MLlib boundary.
 
 Cluster metrics use per-cluster sufficient statistics (count, vector sum,
 sum of squared norms): a few numbers per cluster, gathered by one partial
-aggregate and broadcast back, so the silhouette costs O(n * k) instead of
-the O(n^2) of pairwise distances.
+aggregate and sent back to the tasks as literals, so WCSS and the
+silhouette cost one pass of O(n * k) instead of the O(n^2) of pairwise
+distances.
 """
 
 from __future__ import annotations

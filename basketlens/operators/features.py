@@ -4,8 +4,9 @@ All customer features come from one grouping by customer with algebraic
 aggregates (max, count, exact sum).  Spark combines them map-side, so a
 single account holding a large share of all lines costs no more than any
 other key in the shuffle.  The report date ("anchor") is the maximum of the
-per-customer last purchase, a one-row table that is broadcast to every
-customer; Spark reuses the customer aggregate's exchange for both sides.
+per-customer last purchase, a one-row table broadcast to every customer;
+because a maximum ignores repeats, Catalyst plans that side as a narrow
+scan of three columns without the deduplication shuffle.
 """
 
 from __future__ import annotations

@@ -36,6 +36,15 @@ from basketlens.sources.tables import read_table
 log = logging.getLogger("basketlens")
 
 
+def _materialize(result: DataFrame, name: str, *cached: DataFrame) -> DataFrame:
+    """Write a result to a fresh work folder, read it back and release cached inputs."""
+    spark = result.sparkSession
+    path = write_parquet(result, work_dir(spark, name))
+    for df in cached:
+        df.unpersist()
+    return spark.read.parquet(path)
+
+
 # ----------------------------------------------------------------- k-means
 
 
@@ -49,7 +58,7 @@ def kmeans_assignment(spark: SparkSession, tables_dir: str, k: int = 4, seed: in
     """Customer segments by k-means on scaled RFM (segments numbered by centre order)."""
     vectors = scaled_customers(rfm_features(spark, tables_dir))
     model = clu.fit_kmeans(vectors, k, seed)
-    return clu.assign_clusters(model, vectors).select("CustomerID", "Customer_Segment")
+    return _materialize(clu.assign_clusters(model, vectors).select("CustomerID", "Customer_Segment"), "kmeans_assignment", vectors)
 
 
 def sweep(vectors: DataFrame, ks: range = range(2, 11), seed: int = 42, parallelism: int = 8) -> tuple[DataFrame, dict]:
@@ -79,6 +88,7 @@ def kmeans_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """WCSS and silhouette of k-means fits for k = 2..10."""
     vectors = scaled_customers(rfm_features(spark, tables_dir))
     curve, _ = sweep(vectors)
+    vectors.unpersist()
     return curve
 
 
@@ -142,7 +152,7 @@ def classifier_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _classify(spark: SparkSession, tables_dir: str, family: str) -> DataFrame:
     data = classifier_input(spark, tables_dir)
     model = cls.fit_family(data.filter(F.col("split") == "train"), family)
-    return cls.predictions(model, data.filter(F.col("split") == "test"), ["CustomerID"])
+    return _materialize(cls.predictions(model, data.filter(F.col("split") == "test"), ["CustomerID"]), f"{family}_predictions", data)
 
 
 def random_forest_segment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,4 +324,5 @@ def churn_model_time_split(spark: SparkSession, tables_dir: str, horizon_days: i
     data = cls.with_split(data).withColumn("label", F.col("churned").cast("double"))
     data = clu.persist(clu.stable_layout(data))
     model = cls.without_summary(cls.churn_pipeline(["Recency", "Frequency", "Monetary"]).fit(data.filter(F.col("split") == "train")))
-    return model.transform(data).select("CustomerID", "split", "churned", cls.positive_probability().alias("churn_probability"))
+    scored = model.transform(data).select("CustomerID", "split", "churned", cls.positive_probability().alias("churn_probability"))
+    return _materialize(scored, "churn_time_split", data)

@@ -1,4 +1,7 @@
-"""Builders of small invoice-line tables for tests."""
+"""Builders of small invoice-line tables for tests.
+
+Every line built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -26,6 +26,7 @@ def test_matches_reference_sql(spark, small, odd, job, sql):
         compare(job(spark, tables), tables, sql)
 
 
+# Run-log rows below are made up for the tests.
 T0 = dt.datetime(2024, 1, 1)
 
 

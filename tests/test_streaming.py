@@ -11,6 +11,7 @@ from basketlens.streaming import jobs
 from basketlens.streaming.upsert import read_table, upsert
 from rows import line, lines_df
 
+# Arriving lines below are made up for the tests.
 DAY = dt.datetime(2024, 1, 1)
 
 FIRST = [

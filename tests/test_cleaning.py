@@ -1,4 +1,4 @@
-"""Cleaning: boundary rows, reference SQL on real tables, and invariants."""
+"""Cleaning: boundary rows, SQL statements on real tables, and invariants."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ SQL_JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", SQL_JOBS, ids=[j.__name__ for j, _ in SQL_JOBS])
-def test_matches_reference_sql(spark, small, odd, job, sql):
+def test_matches_sql_statement(spark, small, odd, job, sql):
     for tables in (small, odd):
         compare(job(spark, tables), tables, sql)
 

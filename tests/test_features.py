@@ -1,4 +1,4 @@
-"""Customer features and revenue series: boundaries and reference SQL."""
+"""Customer features and revenue series: boundaries and SQL statements."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ SQL_JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", SQL_JOBS, ids=[j.__name__ for j, _ in SQL_JOBS])
-def test_matches_reference_sql(spark, small, odd, job, sql):
+def test_matches_sql_statement(spark, small, odd, job, sql):
     for tables in (small, odd):
         compare(job(spark, tables), tables, sql)
 

@@ -1,4 +1,4 @@
-"""Returns, net revenue and segment mix against reference SQL and hand-made rows."""
+"""Returns, net revenue and segment mix against SQL statements and hand-made rows."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ SQL_JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", SQL_JOBS, ids=[j.__name__ for j, _ in SQL_JOBS])
-def test_matches_reference_sql(spark, small, odd, job, sql):
+def test_matches_sql_statement(spark, small, odd, job, sql):
     for tables in (small, odd):
         compare(job(spark, tables), tables, sql)
 

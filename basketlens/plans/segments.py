@@ -15,7 +15,7 @@ from basketlens.operators import clustering as clu
 from basketlens.operators import ranking
 from basketlens.operators import segments as seg
 from basketlens.operators.classification import accuracy, with_split
-from basketlens.operators.features import churn_from_totals, customer_totals, rfm_from_totals
+from basketlens.operators.features import customer_totals, rfm_from_totals
 from basketlens.plans.cleaning import clean_invoice_lines
 from basketlens.plans.customers import RFM_CTE_SQL, customer_rule_labels
 
@@ -156,13 +156,15 @@ def hashed_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_split(rfm_features(spark, tables_dir).select("CustomerID"))
 
 
-def _test_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test customers with churn flag and frequency, from one customer aggregate."""
-    totals = customer_totals(clean_invoice_lines(spark, tables_dir))
-    churn = churn_from_totals(totals).select("CustomerID", "is_churned")
-    rfm = rfm_from_totals(totals).select("CustomerID", "Frequency")
-    joined = churn.join(rfm, "CustomerID")
-    return with_split(joined).filter(F.col("split") == "test")
+def _test_churn(spark: SparkSession, tables_dir: str, days: int = 60) -> DataFrame:
+    """Test customers with churn flag and frequency, from one customer aggregate.
+
+    The churn flag is "recency above ``days``" (0 when recency is unknown),
+    so both columns come from the same RFM row without a join.
+    """
+    rfm = rfm_from_totals(customer_totals(clean_invoice_lines(spark, tables_dir)))
+    flagged = rfm.select("CustomerID", F.when(F.col("Recency") > days, 1).otherwise(0).alias("is_churned"), "Frequency")
+    return with_split(flagged).filter(F.col("split") == "test")
 
 
 def classification_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,6 +43,14 @@ SELECT StockCode,
             THEN coalesce(-sum(Quantity) FILTER (WHERE Quantity < 0), 0) / sum(Quantity) FILTER (WHERE Quantity > 0) END AS return_rate
 FROM signed GROUP BY StockCode"""
 
+CUSTOMER_ID_NORMALISATION_SQL = """
+WITH ids AS (
+  SELECT CustomerID, regexp_replace(CustomerID, '\\.0$', '') AS base_id, count(*) AS lines
+  FROM invoice_lines WHERE CustomerID IS NOT NULL GROUP BY CustomerID
+),
+shared AS (SELECT base_id FROM ids GROUP BY base_id HAVING count(*) > 1)
+SELECT base_id, CustomerID, lines FROM ids JOIN shared USING (base_id)"""
+
 SEGMENT_MIX_BY_COUNTRY_SQL = f"""
 WITH {LABELED_CTE_SQL},
 by_country AS (
@@ -111,3 +119,22 @@ def segment_mix_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("customers"),
         F.sum("Monetary").alias("spend"),
     )
+
+
+def customer_id_normalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids that differ only by a trailing ``.0``, side by side with their line counts.
+
+    Exports from tools that store ids as numbers write ``12345.0`` where
+    others write ``12345``; the two are separate customers until someone
+    decides to merge them.  One row per raw id whose base id has more than
+    one spelling.
+    """
+    ids = (
+        read_table(spark, tables_dir, "invoice_lines")
+        .filter(F.col("CustomerID").isNotNull())
+        .groupBy("CustomerID")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .withColumn("base_id", F.regexp_replace("CustomerID", r"\.0$", ""))
+    )
+    shared = ids.groupBy("base_id").agg(F.count(F.lit(1)).alias("_spellings")).filter(F.col("_spellings") > 1)
+    return ids.join(shared.select("base_id"), "base_id").select("base_id", "CustomerID", "lines")

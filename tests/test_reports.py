@@ -11,6 +11,7 @@ SQL_JOBS = [
     (reports.net_weekly_revenue, reports.NET_WEEKLY_REVENUE_SQL),
     (reports.return_rate_by_product, reports.RETURN_RATE_BY_PRODUCT_SQL),
     (reports.segment_mix_by_country, reports.SEGMENT_MIX_BY_COUNTRY_SQL),
+    (reports.customer_id_normalisation, reports.CUSTOMER_ID_NORMALISATION_SQL),
 ]
 
 

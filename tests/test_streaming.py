@@ -98,3 +98,18 @@ def test_bounded_dedup_state_drops_repeats_within_the_bound(spark, scratch):
     streamed = spark.read.parquet(target).collect()
     batch = ops.clean_lines(lines_df(spark, FIRST + SECOND)).collect()
     assert _sorted(streamed) == _sorted(batch)
+
+
+def test_continuous_trigger_processes_arrivals(spark, scratch):
+    source = os.path.join(scratch, "source")
+    checkpoint, target = os.path.join(scratch, "cp"), os.path.join(scratch, "clean")
+    _arrive(spark, source, 0, FIRST)
+    query = jobs.run_clean_stream(spark, source, _schema(spark), checkpoint, target, every="1 second")
+    try:
+        query.processAllAvailable()
+        _arrive(spark, source, 1, SECOND)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    batch = ops.clean_lines(lines_df(spark, FIRST + SECOND)).collect()
+    assert _sorted(spark.read.parquet(target).collect()) == _sorted(batch)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import month_after
+from basketlens.functions.hashing import fold_of
 from basketlens.functions.money import exact_spend
 from basketlens.functions.rules import DEFAULT_RULES, SegmentRules
 from basketlens.operators import classification as cls
@@ -175,14 +176,19 @@ def _grid(spark: SparkSession, tables_dir: str) -> cls.Grid:
 
 
 def _tune(train: DataFrame, grid: cls.Grid, parallelism: int = 8) -> dict[str, tuple[list[dict], list[float]]]:
-    """Cross-validated accuracy of every setting of every family, fits run concurrently."""
+    """Mean 3-fold accuracy of every setting of every family.
+
+    Folds are the training customers' hash bucket modulo 3.  Every (family,
+    setting, fold) fit is independent, so they are submitted as concurrent
+    Spark jobs from a thread pool.
+    """
     tasks = []
     for family in cls.FAMILIES:
         settings = cls.settings_of(family, grid.families.get(family, {}))
         for i, setting in enumerate(settings):
             for fold in range(3):
                 tasks.append((family, i, setting, fold))
-    folded = train.withColumn("fold", F.col("bucket") % 3)
+    folded = train.withColumn("fold", fold_of("bucket", 3))
 
     def run(task):
         family, i, setting, fold = task

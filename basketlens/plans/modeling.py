@@ -31,7 +31,7 @@ from basketlens.operators.runs import append_run_log, metrics_long
 from basketlens.plans.cleaning import clean_invoice_lines
 from basketlens.plans.customers import customer_rule_labels, rfm_features
 from basketlens.session import work_dir
-from basketlens.sources.files import write_parquet
+from basketlens.sources.files import stage_table, write_parquet
 from basketlens.sources.tables import read_table
 
 log = logging.getLogger("basketlens")
@@ -50,8 +50,13 @@ def _materialize(result: DataFrame, name: str, *cached: DataFrame) -> DataFrame:
 
 
 def scaled_customers(rfm: DataFrame) -> DataFrame:
-    """Customers with complete RFM, scaled, with a vector column, in a stable layout."""
-    scaled = clu.scale_features(rfm, keep=["Recency", "Frequency", "Monetary"])
+    """Customers with complete RFM, scaled, with a vector column, in a stable layout.
+
+    The customer table is written once first, so the passes that follow
+    (deviations, row count, cache fill) read it instead of the raw lines.
+    """
+    customers = stage_table(clu.complete_rows(rfm), work_dir(rfm.sparkSession, "customers"))
+    scaled = clu.scale_features(customers, keep=["Recency", "Frequency", "Monetary"])
     return clu.persist(clu.with_vector(clu.stable_layout(scaled)))
 
 
@@ -142,8 +147,12 @@ def segment_reporting(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def classifier_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers with complete RFM: scaled features, label number, hash split."""
-    labeled = customer_rule_labels(spark, tables_dir)
+    """Customers with complete RFM: scaled features, label number, hash split.
+
+    The labelled customer table is written once first; scaling, label
+    numbering and the layout read that small table.
+    """
+    labeled = stage_table(clu.complete_rows(customer_rule_labels(spark, tables_dir)), work_dir(spark, "labeled_customers"))
     scaled = clu.scale_features(labeled, keep=["Segment_Label"])
     indexed = seg.with_label_index(scaled)
     prepared = cls.model_input(cls.with_split(indexed))
@@ -286,7 +295,7 @@ def churn_model_training(spark: SparkSession, tables_dir: str, out_dir: str | No
     data = cls.with_split(churn).select(
         "CustomerID", "split", "is_churned", F.unix_date("LastPurchase").cast("double").alias("last_day"), F.col("is_churned").cast("double").alias("label")
     )
-    data = clu.persist(clu.stable_layout(data))
+    data = clu.persist(clu.stable_layout(stage_table(data, os.path.join(base, "customers"))))
     model = cls.without_summary(cls.churn_pipeline(["last_day"]).fit(data.filter(F.col("split") == "train")))
     cls.save_model(model, os.path.join(base, "churn_model"))
     scored = model.transform(data.filter(F.col("split") == "test")).select(
@@ -328,7 +337,7 @@ def churn_model_time_split(spark: SparkSession, tables_dir: str, horizon_days: i
         (1 - F.col("_active")).cast("int").alias("churned"),
     )
     data = cls.with_split(data).withColumn("label", F.col("churned").cast("double"))
-    data = clu.persist(clu.stable_layout(data))
+    data = clu.persist(clu.stable_layout(stage_table(data, work_dir(spark, "churn_customers"))))
     model = cls.without_summary(cls.churn_pipeline(["Recency", "Frequency", "Monetary"]).fit(data.filter(F.col("split") == "train")))
     scored = model.transform(data).select("CustomerID", "split", "churned", cls.positive_probability().alias("churn_probability"))
     return _materialize(scored, "churn_time_split", data)

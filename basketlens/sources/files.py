@@ -80,3 +80,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEM
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header and column types inferred from the content."""
     return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+
+
+def stage_table(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table once and read it back.
+
+    Later steps that make several passes (statistics, counts, model fits)
+    then read the written table instead of recomputing its lineage, and a
+    lost executor costs a re-read, not a recomputation from raw data.
+    """
+    return df.sparkSession.read.parquet(write_parquet(df, path))

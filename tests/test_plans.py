@@ -45,3 +45,15 @@ def test_project_columns(spark):
     out = project_columns(df, rename={"a": "A"}, drop=["c", "missing"], drop_containing=["tmp"])
     assert out.columns == ["A", "b"]
     assert project_columns(df, keep=["b", "a"]).columns == ["b", "a"]
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, small):
+    """Repeats and per-customer totals are reduced map-side, so one hot key ships one row per task."""
+    plan = _plan(customers.rfm_features(spark, small))
+    lines = plan.split("\n")
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(CustomerID" in line]
+    assert exchanges
+    below = "\n".join(lines[exchanges[0]:])
+    assert "partial_max" in below and "partial_count" in below and "partial_sum" in below
+    dedup = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(InvoiceNo" in line or "Exchange hashpartitioning(Quantity" in line]
+    assert dedup and "HashAggregate(keys=[" in lines[dedup[0] + 1]

@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from basketlens.plans.stages import run_stages
-from basketlens.session import build_session, work_dir
+from basketlens.session import build_session, size_shuffles, work_dir
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -28,7 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     active = SparkSession.getActiveSession()
     own = active is None or args.master is not None
-    spark = build_session(args.master or "local[*]") if own else active
+    spark = build_session(args.master or "local[*]", shuffle_partitions=None) if own else active
+    size_shuffles(spark, args.tables_dir)
     base = args.out_dir or work_dir(spark, "stages")
     report = run_stages(spark, args.tables_dir, base)
     for row in report.collect():

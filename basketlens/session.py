@@ -38,11 +38,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "basketlens", **extra: str) -> SparkSession:
-    """Return a session with the recommended settings applied."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = 8, app_name: str = "basketlens", **extra: str) -> SparkSession:
+    """Return a session with the recommended settings applied.
+
+    ``shuffle_partitions=None`` leaves the count to ``size_shuffles``.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra)
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -129,3 +133,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes below a folder, read from the file system's metadata."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def shuffle_partitions_for(input_bytes: int, bytes_per_partition: int = 256 << 20, floor: int = 8) -> int:
+    """Shuffle partitions for an input size: about 256 MB of input per partition.
+
+    Adaptive execution coalesces small partitions afterwards, so erring high
+    costs little, while too few partitions spill at scale.
+    """
+    return max(floor, -(-input_bytes // bytes_per_partition))
+
+
+def size_shuffles(spark: SparkSession, tables_dir: str) -> int:
+    """Set the session's shuffle partitions from the size of the input tables.
+
+    Leaves an explicit ``spark.sql.shuffle.partitions`` given at submit time
+    alone; returns the number in effect.
+    """
+    submitted = spark.sparkContext.getConf().get("spark.sql.shuffle.partitions", None)
+    if submitted:
+        return int(submitted)
+    n = shuffle_partitions_for(folder_bytes(spark, tables_dir))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n))
+    log.info("shuffle partitions sized to %d for %s", n, tables_dir)
+    return n

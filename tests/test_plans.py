@@ -57,3 +57,11 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, small):
     assert "partial_max" in below and "partial_count" in below and "partial_sum" in below
     dedup = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(InvoiceNo" in line or "Exchange hashpartitioning(Quantity" in line]
     assert dedup and "HashAggregate(keys=[" in lines[dedup[0] + 1]
+
+
+def test_shuffle_partitions_follow_input_size(spark, small):
+    from basketlens.session import folder_bytes, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * (1 << 40)) == 400 * 1024
+    assert folder_bytes(spark, small) > 0

@@ -33,8 +33,10 @@ def small(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd(data_root) -> str:
-    return os.path.join(data_root, "odd")
+def odd(data_root, small) -> str:
+    """The small copy with nulls, repeats and repeated keys when present, else sf0.001."""
+    path = os.path.join(data_root, "odd")
+    return path if os.path.isdir(path) else small
 
 
 @pytest.fixture()

@@ -187,10 +187,18 @@ def elbow_point(curves: DataFrame, keys: list[str], x: str, y: str) -> DataFrame
     return best.select(*keys, "_best.k", "_best.distance")
 
 
-def elbow_k(curve: DataFrame, x: str = "k", y: str = "WCSS") -> int:
-    """The elbow of a single curve, as a number."""
-    row = elbow_point(curve.withColumn("_curve", F.lit(0)), ["_curve"], x, y).first()
-    if row is None:
-        raise ValueError("a curve needs at least three points to have an elbow")
-    return int(row["k"])
+def elbow_of_points(points: list[tuple[float, float]]) -> tuple[float, float]:
+    """(x, distance) of the elbow of one small curve already in memory.
 
+    The same rule as ``elbow_point``: unsigned distance to the chord from the
+    first to the last point (by x), first maximum (smallest x) wins.  Used
+    for the handful of points a k sweep produces on the driver.
+    """
+    pts = sorted((float(x), float(y)) for x, y in points if y is not None and y == y)
+    if len(pts) < 3:
+        raise ValueError("a curve needs at least three points to have an elbow")
+    (x0, y0), (x1, y1) = pts[0], pts[-1]
+    dx, dy = x1 - x0, y1 - y0
+    norm = (dx * dx + dy * dy) ** 0.5
+    best = max(pts, key=lambda p: (abs(dx * (p[1] - y0) - dy * (p[0] - x0)) / norm, -p[0]))
+    return best[0], abs(dx * (best[1] - y0) - dy * (best[0] - x0)) / norm

@@ -67,7 +67,7 @@ def kmeans_assignment(spark: SparkSession, tables_dir: str, k: int = 4, seed: in
     return _materialize(clu.assign_clusters(model, vectors).select("CustomerID", "Customer_Segment"), "kmeans_assignment", vectors)
 
 
-def sweep(vectors: DataFrame, ks: range = range(2, 11), seed: int = 42, parallelism: int = 8) -> tuple[DataFrame, dict]:
+def sweep(vectors: DataFrame, ks: range = range(2, 11), seed: int = 42) -> tuple[DataFrame, dict]:
     """Fit k-means for each k; WCSS and silhouette recomputed on each assignment.
 
     The fits are independent, so they are submitted as concurrent Spark jobs
@@ -82,7 +82,7 @@ def sweep(vectors: DataFrame, ks: range = range(2, 11), seed: int = 42, parallel
         log.info("k=%d WCSS=%.4f silhouette=%s", k, scores["wcss"], scores["silhouette"])
         return k, model, float(scores["wcss"]), scores["silhouette"]
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
         results = list(pool.map(fit_and_score, ks))
     rows = [(k, wcss, None if sil is None else float(sil)) for k, _, wcss, sil in results]
     models = {k: model for k, model, _, _ in results}
@@ -108,7 +108,7 @@ def customer_clustering(spark: SparkSession, tables_dir: str, out_dir: str | Non
     base = out_dir or work_dir(spark, "clustering")
     vectors = scaled_customers(rfm_features(spark, tables_dir))
     curve, models = sweep(vectors, ks, seed)
-    k = clu.elbow_k(curve, "k", "WCSS")
+    k = int(clu.elbow_of_points([(r.k, r.WCSS) for r in curve.collect()])[0])
     log.info("chosen k by the elbow rule: %d", k)
     model = models[k]
     model.write().overwrite().save(os.path.join(base, "clustering_model"))

@@ -24,6 +24,8 @@ def test_elbow_of_recorded_curve(spark):
     row = clu.elbow_point(curve.withColumn("c", F.lit(1)), ["c"], "k", "WCSS").first()
     assert row.k == 4
     assert row.distance == pytest.approx(3.216, abs=1e-3)
+    k, distance = clu.elbow_of_points(list(zip(range(2, 11), wcss)))
+    assert (k, distance) == (4, pytest.approx(row.distance, rel=1e-12))
 
 
 def test_elbow_needs_three_points_and_prefers_smaller_k(spark):

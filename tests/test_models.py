@@ -163,3 +163,12 @@ def test_changepoints_on_evenly_spaced_rows():
     rows = fc.changepoint_rows(53)
     assert len(rows) == 25 and rows[0] == 2 and rows[-1] == 41
     assert len(fc.changepoint_rows(1)) == 0
+
+
+def test_weekly_step_forecast(spark, small, scratch):
+    from basketlens.plans import forecasting
+
+    out = forecasting.revenue_forecast(spark, small, scratch, periods=13, step_days=7, weekly_order=0).collect()
+    future = sorted(r.ds for r in out)[-13:]
+    assert all((b - a).days == 7 for a, b in zip(future, future[1:]))
+    assert all(r.yhat_lower <= r.yhat <= r.yhat_upper for r in out)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.dates import week_start
 from basketlens.functions.money import exact_spend
 from basketlens.operators.cleaning import distinct_export_rows, known_customer, parse_invoice_date
-from basketlens.plans.cleaning import ISO_TIMESTAMP_SQL
+from basketlens.plans.cleaning import ISO_TIMESTAMP_SQL, clean_invoice_lines
 from basketlens.plans.customers import customer_rule_labels
 from basketlens.plans.segments import LABELED_CTE_SQL
 from basketlens.sources.tables import read_table
@@ -104,8 +104,6 @@ def segment_mix_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     by country name); found by grouping, so no customer's lines are gathered
     in one task.
     """
-    from basketlens.plans.cleaning import clean_invoice_lines
-
     per_country = clean_invoice_lines(spark, tables_dir).groupBy("CustomerID", "Country").agg(F.count(F.lit(1)).alias("n"))
     best = per_country.groupBy("CustomerID").agg(F.max("n").alias("_top"))
     home_country = (

@@ -17,7 +17,7 @@ from basketlens.operators import segments as seg
 from basketlens.operators.classification import accuracy, with_split
 from basketlens.operators.features import customer_totals, rfm_from_totals
 from basketlens.plans.cleaning import clean_invoice_lines
-from basketlens.plans.customers import RFM_CTE_SQL, customer_rule_labels
+from basketlens.plans.customers import RFM_CTE_SQL, customer_rule_labels, rfm_features
 
 # The five-way rule over columns R, F, M (DuckDB).
 def _rule_case_sql(r: str = "Recency", f: str = "Frequency", m: str = "Monetary") -> str:
@@ -151,8 +151,6 @@ def label_indexing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hashed_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeatable 80/20 split of the customers."""
-    from basketlens.plans.customers import rfm_features
-
     return with_split(rfm_features(spark, tables_dir).select("CustomerID"))
 
 

@@ -177,9 +177,9 @@ def invoice_cleaning(spark: SparkSession, tables_dir: str, out_dir: str | None =
     itself, so the raw table is scanned once.
     """
     target = out_dir or work_dir(spark, "clean_lines")
-    counts = Observation("cleaning")
+    counts = Observation()
     raw = _lines(spark, tables_dir).observe(counts, F.count(F.lit(1)).alias("rows_in"))
-    kept = Observation("kept")
+    kept = Observation()
     clean = ops.clean_lines(raw, extra_format).observe(kept, F.count(F.lit(1)).alias("rows_out"))
     write_parquet(clean, target)
     rows_in, rows_out = counts.get["rows_in"], kept.get["rows_out"]

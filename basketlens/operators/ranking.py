@@ -20,7 +20,8 @@ def _ranges(df: DataFrame, key: str, buckets: int) -> DataFrame:
     """Add ``_range``: index of the key's quantile range (0 .. < buckets)."""
     probabilities = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(key, probabilities, 1000).alias("b")).first()["b"] or []
-    splits = [float("-inf")] + sorted({float(b) for b in bounds if b is not None and b == b}) + [float("inf")]
+    inner = sorted({float(b) for b in bounds if b is not None and b == b}) or [0.0]
+    splits = [float("-inf")] + inner + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=key, outputCol="_range", handleInvalid="keep")
     return bucketizer.transform(df)
 

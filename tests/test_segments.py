@@ -152,3 +152,9 @@ def test_profile_labels_come_from_averages(spark):
     row = seg.segment_profiles(df).first()
     assert (row.Avg_Recency, row.Avg_Frequency, row.Avg_Monetary, row.Customer_Count) == (25.0, 6.0, 5005.0, 2)
     assert row.Segment_Label == "Standard"
+
+
+def test_ranks_and_auc_of_empty_input(spark):
+    empty = spark.createDataFrame([], "id string, score double, label int")
+    assert ranking.rank_descending(empty, "score").count() == 0
+    assert ranking.roc_auc(empty, "score", "label").first().auc is None

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 PRICE_TYPE = "decimal(18,6)"
 
+# Money totals held exactly (six decimal places, as the line sums produce).
+MONEY_TYPE = "decimal(38,6)"
+
 
 def exact_spend(quantity: str = "Quantity", price: str = "UnitPrice") -> Column:
     """Quantity x price as ``decimal(29,6)``; null when either side is null."""

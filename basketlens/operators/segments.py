@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.money import MONEY_TYPE
 from basketlens.functions.rules import DEFAULT_RULES, SegmentRules, segment_label, segment_number
 from basketlens.operators.joins import join_small
 
@@ -23,12 +24,15 @@ def segment_profiles(assigned: DataFrame, rules: SegmentRules = DEFAULT_RULES, s
     """Mean R, F, M and customer count per segment, labelled from the means.
 
     A segment is labelled by applying the rules to its averages, not by a
-    vote of its members, so two segments may share a label.
+    vote of its members, so two segments may share a label.  Spend is
+    averaged from an exact decimal total, so the mean does not depend on
+    the order customers are summed in.
     """
+    money = F.col("Monetary").cast(MONEY_TYPE)
     summary = assigned.groupBy(segment).agg(
         F.avg("Recency").alias("Avg_Recency"),
         F.avg("Frequency").alias("Avg_Frequency"),
-        F.avg("Monetary").alias("Avg_Monetary"),
+        (F.sum(money).cast("double") / F.count(money)).alias("Avg_Monetary"),
         F.count(F.lit(1)).cast("long").alias("Customer_Count"),
     )
     label = segment_label("Avg_Recency", "Avg_Frequency", "Avg_Monetary", rules)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import week_start
-from basketlens.functions.money import exact_spend
+from basketlens.functions.money import MONEY_TYPE, exact_spend
 from basketlens.operators.cleaning import distinct_export_rows, known_customer, parse_invoice_date
 from basketlens.plans.cleaning import ISO_TIMESTAMP_SQL, clean_invoice_lines
 from basketlens.plans.customers import customer_rule_labels
@@ -61,7 +61,7 @@ home AS (
     SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY n DESC, Country ASC NULLS LAST) AS rn FROM by_country
   ) r WHERE rn = 1
 )
-SELECT h.Country, l.Segment_Label, count(*) AS customers, sum(l.Monetary) AS spend
+SELECT h.Country, l.Segment_Label, count(*) AS customers, CAST(sum(CAST(l.Monetary AS DECIMAL(38,6))) AS DOUBLE) AS spend
 FROM labeled l JOIN home h USING (CustomerID) GROUP BY 1, 2"""
 
 
@@ -115,7 +115,7 @@ def segment_mix_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     labeled = customer_rule_labels(spark, tables_dir)
     return labeled.join(home_country, "CustomerID").groupBy("Country", "Segment_Label").agg(
         F.count(F.lit(1)).cast("long").alias("customers"),
-        F.sum("Monetary").alias("spend"),
+        F.sum(F.col("Monetary").cast(MONEY_TYPE)).cast("double").alias("spend"),
     )
 
 

@@ -56,7 +56,8 @@ WITH {LABELED_CTE_SQL},
 s AS (
   SELECT CASE Segment_Label WHEN 'Champion' THEN 0 WHEN 'At-Risk/Churned' THEN 1 WHEN 'New Customer' THEN 2
               WHEN 'Loyal/High Value' THEN 3 ELSE 4 END AS Customer_Segment,
-         avg(Recency) AS Avg_Recency, avg(Frequency) AS Avg_Frequency, avg(Monetary) AS Avg_Monetary,
+         avg(Recency) AS Avg_Recency, avg(Frequency) AS Avg_Frequency,
+         CAST(sum(CAST(Monetary AS DECIMAL(38,6))) AS DOUBLE) / count(Monetary) AS Avg_Monetary,
          count(*) AS Customer_Count
   FROM labeled GROUP BY 1
 )

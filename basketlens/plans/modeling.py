@@ -253,13 +253,22 @@ def segment_classifier_training(spark: SparkSession, tables_dir: str, out_dir: s
         acc = cls.accuracy(cls.predictions(model, test, ["CustomerID"])).first()["accuracy"]
         text = cls.params_text(family, best)
         log.info("%s: best %s, held-out accuracy %s", family, text or "(defaults)", acc)
-        result = spark.createDataFrame([(acc,)], "accuracy double")
-        append_run_log(metrics_long(result, family, ["accuracy"], params=dict(best) or None), os.path.join(base, "run_log"))
-        return family, text, acc
+        return family, text, acc, best
 
     with ThreadPoolExecutor(max_workers=len(cls.FAMILIES)) as pool:
-        rows = list(pool.map(refit, cls.FAMILIES))
+        results = list(pool.map(refit, cls.FAMILIES))
+    # One append for all families: concurrent appends to one folder would
+    # share the committer's temporary directory.
+    logged = [
+        metrics_long(spark.createDataFrame([(acc,)], "accuracy double"), family, ["accuracy"], params=dict(best) or None)
+        for family, _, acc, best in results
+    ]
+    run_rows = logged[0]
+    for more in logged[1:]:
+        run_rows = run_rows.unionByName(more)
+    append_run_log(run_rows, os.path.join(base, "run_log"))
     data.unpersist()
+    rows = [(family, text, acc) for family, text, acc, _ in results]
     return spark.createDataFrame(rows, "model string, best_params string, accuracy double")
 
 

@@ -100,7 +100,7 @@ def fit_quality(texts: list[str | None], good: np.ndarray, cost: float = 1.0, sm
         return constant
     rows: list[np.ndarray] = []
     for _, count, text, feature in indicators(pa.array(texts, pa.large_string())):
-        rows += np.split(feature, np.searchsorted(text, np.arange(1, count)))
+        rows += np.split(feature.astype(np.int32), np.searchsorted(text, np.arange(1, count)))
     ratio = np.zeros(size)
     for kind, sign in ((True, 1), (False, -1)):
         counts = smoothing + np.bincount(np.concatenate([rows[i] for i in np.flatnonzero((good == kind) & ~spare)]), minlength=size)
@@ -134,7 +134,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[p
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["row", "score"])
 
 
-def quality_model(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str = "quality", learn_from: Column | None = None, max_rows: int = 8000) -> Broadcast:
+def quality_model(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str = "quality", learn_from: Column | None = None, max_rows: int = 4000) -> Broadcast:
     """Fit on up to ``max_rows`` documents labelled 0 or 1 whose id meets the condition ``learn_from``."""
     ship_package(docs.sparkSession)
     allowed = F.lit(True) if learn_from is None else learn_from

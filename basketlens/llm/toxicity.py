@@ -57,7 +57,7 @@ def sparse_rows(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
     rows: list[tuple[np.ndarray, np.ndarray]] = []
     for _, count, text, feature, value in word_counts(pa.array(texts, pa.large_string())):
         cuts = np.searchsorted(text, np.arange(1, count))
-        rows += zip(np.split(feature, cuts), np.split(value, cuts))
+        rows += zip(np.split(feature.astype(np.int32), cuts), np.split(value.astype(np.float32), cuts))
     return rows
 
 
@@ -114,7 +114,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: SeverityModel) -> Iterator[
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(exceeds.sum(axis=1)), pa.array(exceeds[:, 0])], ["id", "severity", "toxic_probability"])
 
 
-def toxicity_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", learn_from: Column | None = None, top: int = 3, max_rows: int = 12000) -> DataFrame:
+def toxicity_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", learn_from: Column | None = None, top: int = 3, max_rows: int = 6000) -> DataFrame:
     """Return (id, severity, toxic_probability, toxic) for every document.
 
     ``severity`` is the expected grade from 0 (clean) to ``top``;

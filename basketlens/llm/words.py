@@ -37,7 +37,7 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, 1 << 20)
+        size = max(n, (1 << 20) + 1)
         both = []
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             steps = np.full(size, base, np.uint64)
@@ -71,7 +71,7 @@ class Words(NamedTuple):
         return mixed(total), self.text[:count] == self.text[n - 1 : n - 1 + count]
 
 
-def texts_of(column: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def texts_of(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, offsets, bytes) for runs of texts of about ``limit`` bytes; null is the empty text.
 
     Only a text that is longer than the limit makes a run larger.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import row_key
+from basketlens.llm.tables import row_key, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -30,6 +30,8 @@ def shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     hashed = keyed.select("id", "_key1", "_key2", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
     per_doc = hashed.filter("id is not null").select("h1", "h2", "id").distinct()
     shared = per_doc.groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.min("id").alias("keeper")).filter(F.col("docs") >= min_docs).select("h1", "h2", "keeper")
+    # Stored, so that the join below is apart from the count: Spark can then broadcast it or split a very common line.
+    shared = stored(shared, "shared-lines")
     return hashed.join(shared, ["h1", "h2"]).filter("id <> keeper").groupBy("_key1", "_key2").agg(F.collect_set("at").alias("gone"))
 
 

@@ -87,17 +87,14 @@ class Grid:
     rejected: list[str] = field(default_factory=list)
 
 
-def read_grid(grid_table: DataFrame, max_rows: int = 1_000) -> Grid:
+def read_grid(grid_table: DataFrame) -> Grid:
     """Turn a (model, param, grid_values) table into a search space.
 
-    The table is configuration, a handful of rows; more than ``max_rows``
-    is refused rather than pulled to the driver.  Family names must match
+    Equal rows count once.  Family names must match
     exactly and parameters must be known to the family; anything else is
     reported and skipped.  Null values are dropped.
     """
-    rows = grid_table.select("model", "param", "grid_values").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"tuning grid has more than {max_rows} rows")
+    rows = grid_table.select("model", "param", "grid_values").distinct().collect()
     grid = Grid()
     for row in sorted(rows, key=lambda r: (str(r["model"]), str(r["param"]))):
         family, param = row["model"], row["param"]

@@ -44,7 +44,7 @@ def _attach_anchor(totals: DataFrame, anchor: DataFrame | dt.date | None) -> Dat
     if anchor is None:
         return totals.crossJoin(F.broadcast(report_anchor(totals)))
     if isinstance(anchor, DataFrame):
-        return totals.crossJoin(F.broadcast(anchor.select("AnchorDate").limit(1)))
+        return totals.crossJoin(F.broadcast(anchor.agg(F.max("AnchorDate").alias("AnchorDate"))))
     return totals.withColumn("AnchorDate", F.lit(anchor).cast("date"))
 
 

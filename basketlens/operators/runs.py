@@ -16,7 +16,6 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.joins import join_small
 from basketlens.operators.ranking import rank_descending
 
 METRICS = ["accuracy", "auc", "final_silhouette_score", "WCSS", "silhouette_score"]
@@ -91,7 +90,7 @@ def latest_runs(log: DataFrame) -> DataFrame:
 
 def metric_curve(log: DataFrame, run_ids: DataFrame, x_key: str = "WCSS", y_key: str = "silhouette_score") -> DataFrame:
     """Per run and step: the x metric and the y metric at the same step (paired by step)."""
-    chosen = metric_values(join_small(log, run_ids.select("run_id"), on="run_id"), [x_key, y_key], per_step=True)
+    chosen = metric_values(log.join(run_ids.select("run_id"), "run_id"), [x_key, y_key], per_step=True)
     x = chosen.filter(F.col("key") == x_key).select("run_id", "step", F.col("value").alias(x_key))
     y = chosen.filter(F.col("key") == y_key).select("run_id", "step", F.col("value").alias(y_key))
     return x.join(y, ["run_id", "step"], "left")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.money import MONEY_TYPE
 from basketlens.functions.rules import DEFAULT_RULES, SegmentRules, segment_label, segment_number
-from basketlens.operators.joins import join_small
 
 
 def rule_labels(rfm: DataFrame, rules: SegmentRules = DEFAULT_RULES) -> DataFrame:
@@ -46,11 +45,11 @@ def label_counts(labeled: DataFrame, label: str = "Segment_Label") -> DataFrame:
     return counts.withColumn("share", F.col("customers") / total)
 
 
-def label_index(labeled: DataFrame, label: str = "Segment_Label", max_labels: int = 10_000) -> DataFrame:
+def label_index(labeled: DataFrame, label: str = "Segment_Label") -> DataFrame:
     """Label numbers: most customers first, ties by label text; 0.0, 1.0, ...
 
     Returns one row per label.  Labels are classes of a classifier, so the
-    table is small; ``max_labels`` guards that assumption.
+    table is small.
     """
     counts = labeled.filter(F.col(label).isNotNull()).groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     order = Window.orderBy(F.col("_n").desc(), F.col(label).asc())
@@ -61,4 +60,4 @@ def label_index(labeled: DataFrame, label: str = "Segment_Label", max_labels: in
 def with_label_index(labeled: DataFrame, label: str = "Segment_Label", index: DataFrame | None = None) -> DataFrame:
     """Attach the label number of each row (rows whose label has no number drop out)."""
     idx = index if index is not None else label_index(labeled, label)
-    return join_small(labeled, idx, on=label, how="inner", max_rows=10_000)
+    return labeled.join(idx, label)

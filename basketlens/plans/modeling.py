@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.dates import month_after
 from basketlens.functions.hashing import fold_of
-from basketlens.functions.money import exact_spend
+from basketlens.functions.money import spend_total
 from basketlens.functions.rules import DEFAULT_RULES, SegmentRules
 from basketlens.operators import classification as cls
 from basketlens.operators import clustering as clu
@@ -334,7 +334,7 @@ def churn_model_time_split(spark: SparkSession, tables_dir: str, horizon_days: i
     per_customer = dated.groupBy("CustomerID").agg(
         F.max(F.when(before, F.col("InvoiceDate"))).alias("_last"),
         F.count(F.when(before, F.lit(1))).cast("long").alias("Frequency"),
-        F.sum(F.when(before, exact_spend())).cast("double").alias("Monetary"),
+        spend_total(before).alias("Monetary"),
         F.max(F.when(after, 1).otherwise(0)).alias("_active"),
         F.max("Cutoff").alias("Cutoff"),
     ).filter(F.col("Frequency") > 0)

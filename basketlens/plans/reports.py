@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import week_start
-from basketlens.functions.money import MONEY_TYPE, exact_spend
+from basketlens.functions.money import MONEY_TYPE, spend_total
 from basketlens.operators.cleaning import distinct_export_rows, known_customer, parse_invoice_date
 from basketlens.plans.cleaning import ISO_TIMESTAMP_SQL, clean_invoice_lines
 from basketlens.plans.customers import customer_rule_labels
@@ -74,15 +74,14 @@ def signed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def net_weekly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per week: gross sales, returns (negative) and net revenue, summed exactly."""
     lines = signed_lines(spark, tables_dir).filter(F.col("InvoiceDate").isNotNull())
-    spend = exact_spend()
 
-    def total(cond):
-        return F.coalesce(F.sum(F.when(cond, spend)), F.lit(0)).cast("double")
+    def total(cond=None):
+        return F.coalesce(spend_total(cond), F.lit(0.0))
 
     return lines.groupBy(week_start("InvoiceDate").alias("Date")).agg(
         total(F.col("Quantity") > 0).alias("gross_revenue"),
         total(F.col("Quantity") < 0).alias("returns"),
-        F.coalesce(F.sum(spend), F.lit(0)).cast("double").alias("net_revenue"),
+        total().alias("net_revenue"),
     )
 
 

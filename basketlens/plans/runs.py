@@ -145,11 +145,6 @@ def elbow_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_metrics_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each clustering run's cost curve, paired by step, written back as long metric rows."""
-    log = _log(spark, tables_dir)
-    runs = rl.run_attributes(log).filter(F.col("run_name") == CLUSTERING_RUN)
-    curve = rl.metric_curve(log, runs.select("run_id"))
-    long = curve.unpivot(["run_id", "step"], ["WCSS", "silhouette_score"], "key", "value").filter(F.col("value").isNotNull())
-    return long.join(runs, "run_id").select(
-        "run_id", "run_name", "start_time", F.lit("metric").alias("kind"), "key", "step", "value", F.lit(None).cast("string").alias("text")
-    )
+    """The elbow found for each logged sweep, as a new run's log rows: distance per k as metrics, the settings as parameters."""
+    elbows = elbow_choice(spark, tables_dir).groupBy("k").agg(F.count(F.lit(1)).alias("sweeps"), F.avg("distance").alias("mean_distance"))
+    return rl.metrics_long(elbows, "Elbow_Review", ["sweeps", "mean_distance"], step_col="k", params={"run_name": CLUSTERING_RUN, "metric": "WCSS"})

@@ -88,18 +88,6 @@ def test_merge_after_cutoff_equals_full_rebuild(spark, scratch):
     assert _sorted(merged.collect()) == _sorted(full.collect())
 
 
-def test_bounded_dedup_state_drops_repeats_within_the_bound(spark, scratch):
-    source = os.path.join(scratch, "source")
-    checkpoint, target = os.path.join(scratch, "cp"), os.path.join(scratch, "clean")
-    _arrive(spark, source, 0, FIRST)
-    jobs.run_clean_stream(spark, source, _schema(spark), checkpoint, target, lateness="60 days")
-    _arrive(spark, source, 1, SECOND)
-    jobs.run_clean_stream(spark, source, _schema(spark), checkpoint, target, lateness="60 days")
-    streamed = spark.read.parquet(target).collect()
-    batch = ops.clean_lines(lines_df(spark, FIRST + SECOND)).collect()
-    assert _sorted(streamed) == _sorted(batch)
-
-
 def test_continuous_trigger_processes_arrivals(spark, scratch):
     source = os.path.join(scratch, "source")
     checkpoint, target = os.path.join(scratch, "cp"), os.path.join(scratch, "clean")

@@ -65,8 +65,12 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
 
 
-def fit_tree(vectors: np.ndarray, branches: int = 8, leaf_size: int = 40, rounds: int = 8, seed: int = 5) -> Tree:
-    """Split vectors by k-means into ``branches`` groups, and each again, down to ``leaf_size`` vectors."""
+def fit_tree(vectors: np.ndarray, branches: int = 8, leaf_share: float = 1 / 64, rounds: int = 8, seed: int = 5) -> Tree:
+    """Split vectors by k-means into ``branches`` groups, and each again, until a group holds ``leaf_share`` of them or less.
+
+    The number of leaves, and so of rows per query, does not depend on the number of vectors.
+    """
+    leaf_size = max(1, len(vectors) * leaf_share)
     random = np.random.default_rng(seed)
     centres, children, waiting = [vectors.mean(axis=0) if len(vectors) else np.zeros(vectors.shape[1])], [np.zeros(0, np.int64)], [(0, vectors)]
     while waiting:
@@ -92,20 +96,18 @@ def fit_tree(vectors: np.ndarray, branches: int = 8, leaf_size: int = 40, rounds
 def nearest_rows(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> pd.DataFrame:
     """Each query's ``count`` vectors of largest inner product, ties to the smaller id, never one of its own id."""
     found = []
-    for start in range(0, len(queries), 256):
-        rough = queries[start : start + 256] @ vectors.T
-        for i, scores in enumerate(rough, start):
-            others = ids != query_ids[i]
-            scores = np.where(others, scores, -np.inf)
-            keep = min(count, int(others.sum()))
-            if not keep:
-                continue
-            # Matrix products may differ in the last bits for equal vectors: judge near ties row by row.
-            least = np.partition(scores, len(scores) - keep)[len(scores) - keep]
-            close = np.flatnonzero(scores >= least - 1e-9 * max(1.0, abs(least)))
-            exact = (vectors[close] * queries[i]).sum(axis=1)
-            best = np.lexsort((ids[close], -exact))[:keep]
-            found.append(pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[close][best], "score": exact[best]}))
+    keep = min(count, len(ids))
+    for start in range(0, len(queries) if keep else 0, 64):
+        own, some = query_ids[start : start + 64], queries[start : start + 64]
+        rough = some @ vectors.T
+        rough[own[:, None] == ids] = -np.inf
+        # Matrix products may differ in the last bits for equal vectors: judge near ties row by row.
+        least = np.partition(rough, len(ids) - keep, axis=1)[:, len(ids) - keep]
+        query, row = np.nonzero((rough >= (least - 1e-9 * np.maximum(1, np.abs(least)))[:, None]) & (rough > -np.inf))
+        exact = (vectors[row] * some[query]).sum(axis=1)
+        order = np.lexsort((ids[row], -exact, query))
+        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
+        found.append(pd.DataFrame({"query_id": own[query[best]], "vec_id": ids[row[best]], "score": exact[best]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": ids[:0], "vec_id": ids[:0], "score": np.zeros(0)})
 
 

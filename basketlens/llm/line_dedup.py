@@ -10,9 +10,8 @@ from basketlens.llm.tables import row_key, stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _line_key(line: Column) -> Column:
-    """The line without outer ASCII white space and with A-Z lower-cased."""
-    bare = F.btrim(line, F.lit(" \t\n\x0b\f\r"))
+def _lower(bare: Column) -> Column:
+    """The text with A-Z lower-cased."""
     # lower() also changes letters beyond ASCII, so only lines without any may take that fast path.
     return F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
 
@@ -26,8 +25,10 @@ def shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     lines = F.split(F.coalesce(F.col(text_column), F.lit("")), "\n", -1)
     each = docs.select(F.col(id_column).alias("id"), *row_key(id_column, text_column), F.posexplode(lines).alias("at", "line"))
-    keyed = each.withColumn("line", _line_key(F.col("line"))).filter(F.length("line") >= min_chars)
-    hashed = keyed.select("id", "_key1", "_key2", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"))
+    bare = each.withColumn("line", F.btrim("line", F.lit(" \t\n\x0b\f\r"))).filter(F.length("line") >= min_chars)
+    keyed = bare.withColumn("line", _lower(F.col("line")))
+    # Stored without the text, so that texts are split and hashed once for the count and the join.
+    hashed = stored(keyed.select("id", "_key1", "_key2", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")), "line-hashes")
     per_doc = hashed.filter("id is not null").select("h1", "h2", "id").distinct()
     shared = per_doc.groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.min("id").alias("keeper")).filter(F.col("docs") >= min_docs).select("h1", "h2", "keeper")
     # Stored, so that the join below is apart from the count: Spark can then broadcast it or split a very common line.

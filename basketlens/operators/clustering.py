@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 
 RFM_COLUMNS = ["Recency", "Frequency", "Monetary"]
-MAX_CLUSTERS = 10_000
 
 
 def complete_rows(df: DataFrame, cols: list[str] = RFM_COLUMNS) -> DataFrame:
@@ -68,8 +67,7 @@ def cluster_stats(assigned: DataFrame, segment: str, features: str = "features")
 def cluster_scores(assigned: DataFrame, segment: str, features: str = "features") -> DataFrame:
     """One row: WCSS and mean silhouette (squared Euclidean) of an assignment.
 
-    Two passes: per-cluster statistics (a few numbers per cluster, collected
-    as literals), then one aggregate over the points.
+    Two passes: per-cluster statistics, then one aggregate over the points.
 
     WCSS is the sum of squared distances from each vector to its cluster
     mean.  For the silhouette, the mean squared distance from a point x to
@@ -79,22 +77,9 @@ def cluster_scores(assigned: DataFrame, segment: str, features: str = "features"
     or with a = b = 0, scores 0; the silhouette is null with fewer than two
     clusters.
     """
-    rows = cluster_stats(assigned, segment, features).limit(MAX_CLUSTERS + 1).collect()
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"more than {MAX_CLUSTERS} clusters")
-    if not rows:
-        return assigned.sparkSession.createDataFrame([(0.0, None)], "wcss double, silhouette double")
-    clusters = F.array(
-        *[
-            F.struct(
-                F.lit(r[segment]).alias("c"),
-                F.lit(float(r["n"])).alias("n"),
-                F.array(*[F.lit(float(v)) for v in r["s"]]).alias("s"),
-                F.lit(float(r["q"])).alias("q"),
-            )
-            for r in rows
-        ]
-    )
+    # One row with a few numbers per cluster: every point is compared with every cluster.
+    stats = cluster_stats(assigned, segment, features).agg(F.collect_list(F.struct(F.col(segment).alias("c"), "n", "s", "q")).alias("_clusters"))
+    clusters = F.col("_clusters")
     x = F.col(features)
     xx = _squared_norm(x)
 
@@ -115,8 +100,8 @@ def cluster_scores(assigned: DataFrame, segment: str, features: str = "features"
         F.lit(0.0),
         lambda acc, v: acc + v,
     )
-    scored = assigned.select(score.alias("_score"), to_mean.alias("_sq"))
-    silhouette = F.avg("_score") if len(rows) >= 2 else F.lit(None)
+    scored = assigned.crossJoin(F.broadcast(stats)).select(score.alias("_score"), to_mean.alias("_sq"), F.size("_clusters").alias("_k"))
+    silhouette = F.when(F.max("_k") >= 2, F.avg("_score"))
     return scored.agg(F.coalesce(F.sum("_sq"), F.lit(0.0)).alias("wcss"), silhouette.cast("double").alias("silhouette"))
 
 

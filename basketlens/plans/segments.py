@@ -18,6 +18,8 @@ from basketlens.operators.classification import accuracy, with_split
 from basketlens.operators.features import customer_totals, rfm_from_totals
 from basketlens.plans.cleaning import clean_invoice_lines
 from basketlens.plans.customers import RFM_CTE_SQL, customer_rule_labels, rfm_features
+from basketlens.session import work_dir
+from basketlens.sources.files import write_parquet
 
 # The five-way rule over columns R, F, M (DuckDB).
 def _rule_case_sql(r: str = "Recency", f: str = "Frequency", m: str = "Monetary") -> str:
@@ -133,6 +135,12 @@ SELECT CASE WHEN (SELECT count(*) FROM st) >= 2 THEN
 FROM ab"""
 
 
+def _staged(customers: DataFrame) -> DataFrame:
+    """Write a customer table once, for steps that read it several times."""
+    spark = customers.sparkSession
+    return spark.read.parquet(write_parquet(customers, work_dir(spark, "customers")))
+
+
 def segment_profile_summary(spark: SparkSession, tables_dir: str, rules: SegmentRules = DEFAULT_RULES) -> DataFrame:
     """Averages and customer count per rule segment, labelled from the averages."""
     labeled = seg.with_rule_segment_number(customer_rule_labels(spark, tables_dir, rules))
@@ -146,7 +154,7 @@ def rule_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_indexing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's rule segment and its label number (most common first)."""
-    labeled = customer_rule_labels(spark, tables_dir).select("CustomerID", "Segment_Label")
+    labeled = _staged(customer_rule_labels(spark, tables_dir).select("CustomerID", "Segment_Label"))
     return seg.with_label_index(labeled).select("CustomerID", "Segment_Label", "label")
 
 
@@ -175,7 +183,7 @@ def classification_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out ROC AUC of ``-Frequency`` as a churn score."""
-    test = _test_churn(spark, tables_dir).withColumn("score", -F.col("Frequency"))
+    test = _staged(_test_churn(spark, tables_dir)).withColumn("score", -F.col("Frequency"))
     return ranking.roc_auc(test, "score", "is_churned")
 
 
@@ -192,9 +200,9 @@ def feature_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_wcss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster sum of squares of the rule-segment assignment."""
-    return clu.cluster_wcss(scaled_labeled_customers(spark, tables_dir), "Customer_Segment")
+    return clu.cluster_wcss(_staged(scaled_labeled_customers(spark, tables_dir)), "Customer_Segment")
 
 
 def cluster_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean squared-Euclidean silhouette of the rule-segment assignment."""
-    return clu.cluster_silhouette(scaled_labeled_customers(spark, tables_dir), "Customer_Segment")
+    return clu.cluster_silhouette(_staged(scaled_labeled_customers(spark, tables_dir)), "Customer_Segment")

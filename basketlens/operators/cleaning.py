@@ -9,7 +9,7 @@ into the Parquet scan and combines repeats map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import invoice_timestamp
@@ -172,9 +172,9 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     the rows that pass them and are equal in the export columns, the one with
     the earliest ``LoadedAt`` (then smallest ``SourceFile``) is kept and the
     rest are ``duplicate``.  Fully identical rows are first collapsed into one
-    row with a count (map-side combined), so the window that picks the keeper
-    only sees the distinct loads of a line; the copies are expanded again in
-    chunks spread over tasks.
+    row with a count, and the keeper is a minimum joined back; both combine
+    map-side, so a line loaded very often is spread over tasks.  The copies are
+    expanded again in chunks.
     """
     cols = EXPORT_COLUMNS + ["SourceFile", "LoadedAt"]
     reason = (
@@ -185,8 +185,9 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
     passing = raw.select(*cols).filter((F.col("Quantity") > 0) & F.col("CustomerID").isNotNull())
     per_load = passing.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    first = Window.partitionBy(*EXPORT_COLUMNS).orderBy(F.col("LoadedAt").asc_nulls_first(), F.col("SourceFile").asc_nulls_first())
-    ranked = per_load.withColumn("_rank", F.row_number().over(first))
-    extra = ranked.withColumn("n", F.when(F.col("_rank") == 1, F.col("n") - 1).otherwise(F.col("n"))).drop("_rank")
+    load = F.struct(*[part for c in ("LoadedAt", "SourceFile") for part in (F.col(c).isNotNull(), F.col(c))])  # nulls first
+    repeated = per_load.groupBy(*[F.col(c).alias(f"_{c}") for c in EXPORT_COLUMNS]).agg(F.min(load).alias("_first"), F.sum("n").alias("_copies")).filter("_copies > 1")
+    loads = per_load.join(repeated, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in EXPORT_COLUMNS])
+    extra = loads.withColumn("n", F.col("n") - load.eqNullSafe(F.col("_first")).cast("int")).select(*cols, "n")
     duplicates = replicate_rows(extra, "n").withColumn("reason", F.lit("duplicate"))
     return filtered.unionByName(duplicates)

@@ -1,54 +1,53 @@
-"""Upserting rows into a Parquet table by key.
-
-The table is partitioned by a hash bucket of the key.  An upsert reads only
-the buckets its rows touch, replaces the rows of those keys, and overwrites
-just those bucket partitions (dynamic partition overwrite).  The merged
-rows are checkpointed to the session's reliable checkpoint folder first, so
-the write never reads from the partitions it replaces.  Upserting the same
-rows twice leaves the same table, which makes replayed micro-batches safe.
+"""A keyed Parquet table that jobs change a few rows at a time.
+
+Every upsert writes the changed rows to a new folder of the table and leaves
+earlier folders alone.  Readers take the newest row of each key from the
+folders whose write finished, so a job stopped at any moment loses nothing,
+and a replayed micro-batch gives the same table.  Now and then a folder holds
+all rows; readers start from the latest such folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.session import path_exists
+from basketlens.session import folder_names, path_exists
 
-BUCKET = "_bucket"
+#: Every so many upserts, all rows are written instead of the changed ones.
+FULL_EVERY = 20
 
 
-def bucket_of(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def _current_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """Finished folders from the latest full one on, newest first."""
+    found = []
+    for name in sorted(folder_names(spark, table_path), reverse=True):
+        path = os.path.join(table_path, name)
+        if path_exists(spark, os.path.join(path, "_SUCCESS")):
+            found.append(path)
+            if name.endswith("-full"):
+                break
+    return found
 
 
-def _exists(spark, path: str) -> bool:
-    """Whether the table has been written (dynamic overwrites leave no success marker)."""
-    return path_exists(spark, path)
+def _newest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("_key").agg(F.max_by("_row", "_version").alias("_row"), F.max("_version").alias("_version"))
 
 
-def upsert(changes: DataFrame, table_path: str, keys: list[str], buckets: int = 64) -> None:
+def upsert(changes: DataFrame, table_path: str, keys: list[str]) -> None:
     """Insert or replace ``changes`` (one row per key) in the table at ``table_path``."""
     spark = changes.sparkSession
-    staged = changes.withColumn(BUCKET, bucket_of(keys, buckets))
-    if _exists(spark, table_path):
-        touched = staged.select(BUCKET).distinct()
-        current = spark.read.parquet(table_path).join(F.broadcast(touched), BUCKET, "left_semi")
-        replaced = staged.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        kept = current.join(replaced, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys], "left_anti")
-        merged = kept.unionByName(staged)
-    else:
-        merged = staged
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
-
-
-def read_table(spark, table_path: str) -> DataFrame:
-    """The upserted table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET)
+    names = folder_names(spark, table_path)
+    version = 1 + max((int(name.split("-")[0]) for name in names), default=-1)
+    rows = changes.select(F.struct(*keys).alias("_key"), F.struct(*changes.columns).alias("_row"), F.lit(version).cast("long").alias("_version"))
+    full = version % FULL_EVERY == 0
+    if full and names:
+        rows = _newest(spark.read.parquet(*_current_folders(spark, table_path)).unionByName(rows))
+    rows.write.parquet(os.path.join(table_path, f"{version:09d}-{'full' if full else 'part'}"))
+
+
+def read_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table's current rows."""
+    return _newest(spark.read.parquet(*_current_folders(spark, table_path))).select("_row.*")

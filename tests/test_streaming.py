@@ -8,7 +8,7 @@ import os
 from basketlens.operators import cleaning as ops
 from basketlens.operators import features as feat
 from basketlens.streaming import jobs
-from basketlens.streaming.upsert import read_table, upsert
+from basketlens.streaming.upsert import FULL_EVERY, read_table, upsert
 from rows import line, lines_df
 
 # Arriving lines below are made up for the tests.
@@ -72,16 +72,29 @@ def test_weekly_and_customer_streams_update_earlier_results(spark, scratch):
 def test_upsert_is_idempotent(spark, scratch):
     table = os.path.join(scratch, "t")
     base = spark.createDataFrame([(str(i), i) for i in range(100)], "k string, v int")
-    upsert(base, table, ["k"], buckets=8)
+    upsert(base, table, ["k"])
     change = spark.createDataFrame([(str(i), -i) for i in range(90, 110)], "k string, v int")
-    upsert(change, table, ["k"], buckets=8)
-    upsert(change, table, ["k"], buckets=8)
+    upsert(change, table, ["k"])
+    upsert(change, table, ["k"])
     got = {r.k: r.v for r in read_table(spark, table).collect()}
     assert len(got) == 110 and got["95"] == -95 and got["5"] == 5
 
 
+def test_an_unfinished_upsert_loses_no_row(spark, scratch):
+    table = os.path.join(scratch, "t")
+    for i in range(FULL_EVERY + 2):
+        upsert(spark.createDataFrame([("same", i), (f"k{i}", i)], "k string, v int").coalesce(1), table, ["k"])
+    # Made up for the test: a write that stopped before it was complete.
+    stopped = os.path.join(table, f"{FULL_EVERY + 2:09d}-full")
+    os.makedirs(stopped)
+    expected = {"same": FULL_EVERY + 1} | {f"k{i}": i for i in range(FULL_EVERY + 2)}
+    assert {r.k: r.v for r in read_table(spark, table).collect()} == expected
+    upsert(spark.createDataFrame([(None, 7)], "k string, v int"), table, ["k"])
+    assert {r.k: r.v for r in read_table(spark, table).collect()} == expected | {None: 7}
+
+
 def test_merge_after_cutoff_equals_full_rebuild(spark, scratch):
-    rows = FIRST + SECOND
+    rows = FIRST + SECOND + [line(stock="f", customer="c3", loaded=None), line(stock="c", customer="c2", date="2011-11-01 08:00:00", loaded=None)]
     lines = lines_df(spark, rows)
     merged = jobs.merge_new_lines(spark, lines, DAY + dt.timedelta(days=10), os.path.join(scratch, "totals"))
     full = feat.customer_totals(ops.clean_lines(lines))

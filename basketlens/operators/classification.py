@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import itertools
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import IndexToString, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -164,6 +165,21 @@ def positive_probability() -> Column:
     return F.when(F.size(probs) > 1, probs[1]).otherwise(F.lit(0.0)).cast("double")
 
 
+def label_pipeline(customers: DataFrame, features: list[str], label_name: str = "Segment_Label") -> Callable[[Model], PipelineModel]:
+    """What a classifier needs to name the label of customers with unscaled features.
+
+    ``customers`` are those whose deviations scaled the classifier's input, with
+    their label name and number.  The returned function puts a classifier
+    between feature scaling and label names, as one model to save.
+    """
+    assembler = VectorAssembler(inputCols=features, outputCol="unscaled")
+    scaler = StandardScaler(inputCol="unscaled", outputCol="vec", withMean=False, withStd=True)
+    prepare = Pipeline(stages=[assembler, scaler]).fit(customers.select(*features))
+    names = [row[label_name] for row in customers.select("label", label_name).distinct().orderBy("label").collect()]
+    named = IndexToString(inputCol="prediction", outputCol="Predicted_Label", labels=names)
+    return lambda model: PipelineModel(stages=[*prepare.stages, model, named])
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     model.write().overwrite().save(path)
     return path

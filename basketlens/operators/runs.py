@@ -126,11 +126,13 @@ def metrics_long(
     run_id: str | None = None,
     experiment_id: str = "0",
     status: str = "FINISHED",
+    started: dt.datetime | None = None,
 ) -> DataFrame:
     """Turn a result table into run-log rows: one metric row per value, one row per param.
 
     ``step_col`` names the column that gives each row's step (the k of a
-    sweep, say); without it every metric is logged at step 0.
+    sweep, say); without it every metric is logged at step 0.  ``started`` is
+    when the run began, by default now.
     """
     spark = results.sparkSession
     rid = run_id or uuid.uuid4().hex
@@ -154,7 +156,7 @@ def metrics_long(
         F.lit(rid).alias("run_id"),
         F.lit(experiment_id).alias("experiment_id"),
         F.lit(run_name).alias("run_name"),
-        F.lit(now).cast("timestamp_ntz").alias("start_time"),
+        F.lit(started or now).cast("timestamp_ntz").alias("start_time"),
         F.lit(now).cast("timestamp_ntz").alias("end_time"),
         F.lit(status).alias("status"),
         "kind",

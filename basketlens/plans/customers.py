@@ -132,15 +132,16 @@ def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.late_line_report(parse_invoice_date(read_table(spark, tables_dir, "invoice_lines")))
 
 
-def customer_feature_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None, days: int = 60) -> DataFrame:
+def customer_feature_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None, days: int = 60, clean: DataFrame | None = None) -> DataFrame:
     """The feature stage: write RFM, churn and weekly revenue tables; return RFM.
 
-    The clean table is written first and the three outputs read it back.
+    ``clean`` is a table as the cleaning stage writes it; when absent that
+    stage runs first.  The three outputs read the written table.
     RFM and churn share one per-customer aggregate, which is written once
     as well, so the raw lines are deduplicated a single time.
     """
     base = out_dir or work_dir(spark, "features")
-    clean = invoice_cleaning(spark, tables_dir, out_dir=os.path.join(base, "clean_lines"))
+    clean = clean if clean is not None else invoice_cleaning(spark, tables_dir, out_dir=os.path.join(base, "clean_lines"))
     totals_path = write_parquet(feat.customer_totals(clean), os.path.join(base, "customer_totals"))
     totals = spark.read.parquet(totals_path)
     anchor = feat.report_anchor(totals).first()["AnchorDate"]

@@ -10,11 +10,13 @@ and logged to a run log table next to the job's other outputs.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,15 +100,18 @@ def kmeans_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curve
 
 
-def customer_clustering(spark: SparkSession, tables_dir: str, out_dir: str | None = None, ks: range = range(2, 11), seed: int = 42) -> DataFrame:
+def customer_clustering(spark: SparkSession, tables_dir: str, out_dir: str | None = None, ks: range = range(2, 11), seed: int = 42, rfm: DataFrame | None = None) -> DataFrame:
     """The clustering stage: sweep k, choose the elbow, save the model, write segments.
 
+    ``rfm`` is a table as the feature stage writes it; when absent it is computed.
+
     Logs WCSS and silhouette for every k, the chosen k and the final
     silhouette to the run log; the final assignment is the sweep's model
     at the chosen k.
     """
+    started = dt.datetime.now()
     base = out_dir or work_dir(spark, "clustering")
-    vectors = scaled_customers(rfm_features(spark, tables_dir))
+    vectors = scaled_customers(rfm if rfm is not None else rfm_features(spark, tables_dir))
     curve, models = sweep(vectors, ks, seed)
     k = int(clu.elbow_of_points([(r.k, r.WCSS) for r in curve.collect()])[0])
     log.info("chosen k by the elbow rule: %d", k)
@@ -118,9 +123,9 @@ def customer_clustering(spark: SparkSession, tables_dir: str, out_dir: str | Non
     written = spark.read.parquet(path)
     final_silhouette = clu.cluster_silhouette(written, "Customer_Segment").first()["silhouette"]
     run_log = os.path.join(base, "run_log")
-    append_run_log(metrics_long(curve.withColumnRenamed("Silhouette", "silhouette_score"), "Customer_Clustering", ["WCSS", "silhouette_score"], "k"), run_log)
+    append_run_log(metrics_long(curve.withColumnRenamed("Silhouette", "silhouette_score"), "Customer_Clustering", ["WCSS", "silhouette_score"], "k", started=started), run_log)
     final = spark.createDataFrame([(final_silhouette,)], "final_silhouette_score double")
-    append_run_log(metrics_long(final, "Customer_Clustering_Final", ["final_silhouette_score"], params={"optimal_k": k}), run_log)
+    append_run_log(metrics_long(final, "Customer_Clustering_Final", ["final_silhouette_score"], params={"optimal_k": k}, started=started), run_log)
     vectors.unpersist()
     return written.drop("features")
 
@@ -146,14 +151,16 @@ def segment_reporting(spark: SparkSession, tables_dir: str, out_dir: str | None
 # ------------------------------------------------------ segment classifiers
 
 
-def classifier_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classifier_input(spark: SparkSession, tables_dir: str, rfm: DataFrame | None = None) -> DataFrame:
     """Customers with complete RFM: scaled features, label number, hash split.
 
     The labelled customer table is written once first; scaling, label
-    numbering and the layout read that small table.
+    numbering and the layout read that small table.  ``rfm`` is a table as the
+    feature stage writes it; when absent it is computed.
     """
-    labeled = stage_table(clu.complete_rows(customer_rule_labels(spark, tables_dir)), work_dir(spark, "labeled_customers"))
-    scaled = clu.scale_features(labeled, keep=["Segment_Label"])
+    labeled = seg.rule_labels(rfm) if rfm is not None else customer_rule_labels(spark, tables_dir)
+    labeled = stage_table(clu.complete_rows(labeled), work_dir(spark, "labeled_customers"))
+    scaled = clu.scale_features(labeled)
     indexed = seg.with_label_index(scaled)
     prepared = cls.model_input(cls.with_split(indexed))
     return clu.persist(clu.stable_layout(prepared))
@@ -234,14 +241,17 @@ def classifier_grid_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, params string, mean_accuracy double, is_best boolean")
 
 
-def segment_classifier_training(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def segment_classifier_training(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rfm: DataFrame | None = None) -> DataFrame:
     """Tune each family by cross-validation, refit the best, score held-out customers.
 
-    Each family's accuracy and parameters go to the run log and each refitted
-    model is saved.  Unknown grid entries are reported and skipped.
+    Each family's accuracy and parameters go to the run log.  Each refitted
+    model is saved with its scaling and label names, so that it can name the
+    segment of new customers.  Unknown grid entries are reported and skipped.
     """
+    started = dt.datetime.now()
     base = out_dir or work_dir(spark, "segment_classifiers")
-    data = classifier_input(spark, tables_dir)
+    data = classifier_input(spark, tables_dir, rfm)
+    whole = cls.label_pipeline(data, clu.RFM_COLUMNS)
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
     tuned = _tune(train, _grid(spark, tables_dir))
 
@@ -249,44 +259,42 @@ def segment_classifier_training(spark: SparkSession, tables_dir: str, out_dir: s
         settings, scores = tuned[family]
         best = settings[_best(scores)]
         model = cls.fit_family(train, family, best)
-        model.write().overwrite().save(os.path.join(base, "models", family))
+        cls.save_model(whole(model), os.path.join(base, "models", family))
         acc = cls.accuracy(cls.predictions(model, test, ["CustomerID"])).first()["accuracy"]
         text = cls.params_text(family, best)
         log.info("%s: best %s, held-out accuracy %s", family, text or "(defaults)", acc)
-        return family, text, acc, best
+        return family, text, acc
 
     with ThreadPoolExecutor(max_workers=len(cls.FAMILIES)) as pool:
         results = list(pool.map(refit, cls.FAMILIES))
     # One append for all families: concurrent appends to one folder would
     # share the committer's temporary directory.
     logged = [
-        metrics_long(spark.createDataFrame([(acc,)], "accuracy double"), family, ["accuracy"], params=dict(best) or None)
-        for family, _, acc, best in results
+        metrics_long(spark.createDataFrame([(acc,)], "accuracy double"), family, ["accuracy"], params=dict(p.split("=") for p in text.split(", ") if p), started=started)
+        for family, text, acc in results
     ]
     run_rows = logged[0]
     for more in logged[1:]:
         run_rows = run_rows.unionByName(more)
     append_run_log(run_rows, os.path.join(base, "run_log"))
     data.unpersist()
-    rows = [(family, text, acc) for family, text, acc, _ in results]
-    return spark.createDataFrame(rows, "model string, best_params string, accuracy double")
+    return spark.createDataFrame(results, "model string, best_params string, accuracy double")
 
 
 def saved_model_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the forest, save it, load it back and score every customer.
+    """Fit the forest, save it with its scaling and label names, load it back and score every customer.
 
     Raises if the loaded model predicts differently from the fitted one for
     any customer.
     """
     base = out_dir or work_dir(spark, "saved_model")
     data = classifier_input(spark, tables_dir)
-    model = PipelineModel(stages=[cls.fit_family(data.filter(F.col("split") == "train"), "RandomForest")])
-    before = model.transform(data).select("CustomerID", F.col("prediction").alias("_before"))
-    path = cls.save_model(model, os.path.join(base, "segment_forest"))
-    loaded = PipelineModel.load(path)
-    after = loaded.transform(data).select("CustomerID", F.col("prediction").cast("double").alias("prediction"))
-    scored = write_parquet(after, os.path.join(base, "scores"))
-    result = spark.read.parquet(scored)
+    model = cls.label_pipeline(data, clu.RFM_COLUMNS)(cls.fit_family(data.filter(F.col("split") == "train"), "RandomForest"))
+    customers = data.select("CustomerID", *clu.RFM_COLUMNS)
+    before = model.transform(customers).select("CustomerID", F.col("prediction").alias("_before"))
+    loaded = PipelineModel.load(cls.save_model(model, os.path.join(base, "segment_forest")))
+    after = loaded.transform(customers).select("CustomerID", F.col("prediction").cast("double").alias("prediction"))
+    result = stage_table(after, os.path.join(base, "scores"))
     mismatches = result.join(before, "CustomerID").filter(~F.col("prediction").eqNullSafe(F.col("_before"))).count()
     if mismatches:
         raise AssertionError(f"reloaded model disagrees on {mismatches} customers")
@@ -294,14 +302,59 @@ def saved_model_scoring(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return result
 
 
+def label_customers(model_path: str, rfm: DataFrame) -> DataFrame:
+    """Segment name and its probability for customers with unscaled RFM, by a saved classifier."""
+    scored = PipelineModel.load(model_path).transform(clu.complete_rows(rfm).select("CustomerID", *clu.RFM_COLUMNS))
+    probability = F.element_at(vector_to_array("probability"), F.col("prediction").cast("int") + 1)
+    return scored.select("CustomerID", *clu.RFM_COLUMNS, "Predicted_Label", probability.alias("probability"))
+
+
+def scheduled_segment_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None, months: int = 3) -> DataFrame:
+    """Name every customer's segment today by a classifier trained and saved ``months`` ago.
+
+    The classifier learns the rule labels from purchases before the cutoff,
+    ``months`` before the report date, and scores purchases up to that date.
+    Both feature tables come from one grouping by customer.  Without any
+    purchase before the cutoff there is nothing to learn from, and the job
+    raises.
+    """
+    base = out_dir or work_dir(spark, "scheduled_scoring")
+    dated = clean_invoice_lines(spark, tables_dir).filter(F.col("InvoiceDate").isNotNull())
+    anchor = dated.agg(month_after(F.max("InvoiceDate")).alias("day")).first()["day"]
+    cutoff = F.add_months(F.lit(anchor).cast("date"), -months)
+    periods = {"then": (F.col("InvoiceDate") < cutoff, cutoff), "now": (F.lit(True), F.lit(anchor).cast("date"))}
+    totals = dated.groupBy("CustomerID").agg(
+        *[
+            F.struct(
+                F.datediff(day, F.to_date(F.max(F.when(before, F.col("InvoiceDate"))))).alias("Recency"),
+                F.count(F.when(before, F.lit(1))).alias("Frequency"),
+                spend_total(before).alias("Monetary"),
+            ).alias(name)
+            for name, (before, day) in periods.items()
+        ]
+    )
+    totals = stage_table(totals, os.path.join(base, "customers"))
+    data = classifier_input(spark, tables_dir, totals.select("CustomerID", "then.*"))
+    if data.isEmpty():
+        raise ValueError(f"no customer bought anything {months} months before the report date {anchor}")
+    path = cls.save_model(cls.label_pipeline(data, clu.RFM_COLUMNS)(cls.fit_family(data, "RandomForest")), os.path.join(base, "segment_forest"))
+    data.unpersist()
+    return stage_table(label_customers(path, totals.select("CustomerID", "now.*")), os.path.join(base, "scores"))
+
+
 # ------------------------------------------------------------------- churn
 
 
-def churn_model_training(spark: SparkSession, tables_dir: str, out_dir: str | None = None, days: int = 60) -> DataFrame:
-    """Forest on the last-purchase day predicting the churn flag; held-out AUC logged."""
+def churn_model_training(spark: SparkSession, tables_dir: str, out_dir: str | None = None, days: int = 60, churn: DataFrame | None = None) -> DataFrame:
+    """Forest on the last-purchase day predicting the churn flag; held-out AUC logged.
+
+    ``churn`` is a table as the feature stage writes it; when absent it is
+    computed with ``days``.
+    """
+    started = dt.datetime.now()
     base = out_dir or work_dir(spark, "churn_model")
-    churn = feat.churn_labels(clean_invoice_lines(spark, tables_dir), days).filter(F.col("LastPurchase").isNotNull())
-    data = cls.with_split(churn).select(
+    flags = churn if churn is not None else feat.churn_labels(clean_invoice_lines(spark, tables_dir), days)
+    data = cls.with_split(flags.filter(F.col("LastPurchase").isNotNull())).select(
         "CustomerID", "split", "is_churned", F.unix_date("LastPurchase").cast("double").alias("last_day"), F.col("is_churned").cast("double").alias("label")
     )
     data = clu.persist(clu.stable_layout(stage_table(data, os.path.join(base, "customers"))))
@@ -314,7 +367,7 @@ def churn_model_training(spark: SparkSession, tables_dir: str, out_dir: str | No
     result = spark.read.parquet(path)
     auc = ranking.roc_auc(result, "churn_probability", "is_churned").first()["auc"]
     log.info("churn model held-out AUC: %s", auc)
-    append_run_log(metrics_long(spark.createDataFrame([(auc,)], "auc double"), "Churn_Prediction", ["auc"]), os.path.join(base, "run_log"))
+    append_run_log(metrics_long(spark.createDataFrame([(auc,)], "auc double"), "Churn_Prediction", ["auc"], started=started), os.path.join(base, "run_log"))
     data.unpersist()
     return result
 

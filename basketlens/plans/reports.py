@@ -8,15 +8,19 @@ columns, and parse the invoice time as the cleaning does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.dates import week_start
-from basketlens.functions.money import MONEY_TYPE, spend_total
+from basketlens.functions.dates import month_after, week_start
+from basketlens.functions.money import MONEY_TYPE, exact_spend, inexact_spend, money_total, spend_total
+from basketlens.functions.rules import DEFAULT_RULES, SegmentRules
 from basketlens.operators.cleaning import distinct_export_rows, known_customer, parse_invoice_date
-from basketlens.plans.cleaning import ISO_TIMESTAMP_SQL, clean_invoice_lines
-from basketlens.plans.customers import customer_rule_labels
-from basketlens.plans.segments import LABELED_CTE_SQL
+from basketlens.operators.segments import rule_labels
+from basketlens.plans.cleaning import CLEAN_LINES_SQL, ISO_TIMESTAMP_SQL, clean_invoice_lines
+from basketlens.plans.customers import SPEND_TOTAL_SQL, customer_rule_labels
+from basketlens.plans.segments import LABELED_CTE_SQL, RULE_CASE_SQL
+from basketlens.session import work_dir
+from basketlens.sources.files import stage_table
 from basketlens.sources.tables import read_table
 
 # Lines in both directions: known customer, non-zero quantity, repeats removed (DuckDB).
@@ -64,6 +68,37 @@ home AS (
 SELECT h.Country, l.Segment_Label, count(*) AS customers, CAST(sum(CAST(l.Monetary AS DECIMAL(38,6))) AS DOUBLE) AS spend
 FROM labeled l JOIN home h USING (CustomerID) GROUP BY 1, 2"""
 
+# Every customer's totals on every first of a month, from all lines before it (DuckDB).
+SEGMENT_MIGRATION_SQL = f"""
+WITH {CLEAN_LINES_SQL},
+dated AS (SELECT * FROM clean WHERE InvoiceDate IS NOT NULL),
+days AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(InvoiceDate)) + INTERVAL 1 MONTH,
+                                     date_trunc('month', max(InvoiceDate)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS "AsOf"
+  FROM dated
+),
+rfm AS (
+  SELECT "AsOf", CustomerID, date_diff('day', CAST(max(InvoiceDate) AS DATE), "AsOf") AS Recency, count(*) AS Frequency, {SPEND_TOTAL_SQL} AS Monetary
+  FROM dated JOIN days ON InvoiceDate < "AsOf" GROUP BY "AsOf", CustomerID
+),
+labeled AS (SELECT *, {RULE_CASE_SQL} AS Segment_Label FROM rfm)
+SELECT l."AsOf", p.Segment_Label AS Previous_Label, l.Segment_Label, count(*) AS customers
+FROM labeled l LEFT JOIN labeled p ON p.CustomerID = l.CustomerID AND p."AsOf" = l."AsOf" - INTERVAL 1 MONTH
+GROUP BY 1, 2, 3"""
+
+PRODUCT_PAIR_AFFINITY_SQL = f"""
+WITH {CLEAN_LINES_SQL},
+baskets AS (SELECT DISTINCT InvoiceNo, StockCode FROM clean WHERE InvoiceNo IS NOT NULL),
+total AS (SELECT count(DISTINCT InvoiceNo) AS n FROM baskets),
+held AS (SELECT StockCode, count(*) AS n FROM baskets GROUP BY StockCode),
+pairs AS (
+  SELECT a.StockCode AS StockCode_A, b.StockCode AS StockCode_B, count(*) AS baskets
+  FROM baskets a JOIN baskets b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode < b.StockCode GROUP BY 1, 2
+)
+SELECT StockCode_A, StockCode_B, baskets, baskets / total.n AS support, baskets / ha.n AS confidence_ab,
+       baskets / hb.n AS confidence_ba, baskets * total.n / (ha.n * hb.n) AS lift
+FROM pairs JOIN held ha ON ha.StockCode = StockCode_A JOIN held hb ON hb.StockCode = StockCode_B, total"""
+
 
 def signed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales and returns with a known customer, exact repeats removed, time parsed."""
@@ -118,6 +153,65 @@ def segment_mix_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def segment_migration(spark: SparkSession, tables_dir: str, rules: SegmentRules = DEFAULT_RULES) -> DataFrame:
+    """Customers per rule segment on the first day of every month, by their segment a month before.
+
+    Purchases are first totalled per customer and month; running totals over
+    one customer's months then hold until its next active month.  A customer's
+    window has at most one row per month of trading.  ``Previous_Label`` is
+    null for customers without an earlier purchase.
+    """
+    dated = clean_invoice_lines(spark, tables_dir).filter(F.col("InvoiceDate").isNotNull())
+    monthly = stage_table(
+        dated.groupBy("CustomerID", month_after("InvoiceDate").alias("From")).agg(
+            F.max("InvoiceDate").alias("_last"), F.count(F.lit(1)).alias("_lines"), F.sum(exact_spend()).cast(MONEY_TYPE).alias("_exact"), F.sum(inexact_spend()).alias("_inexact")
+        ),
+        work_dir(spark, "customer_months"),
+    )
+    months = Window.partitionBy("CustomerID").orderBy("From")
+    so_far = months.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = monthly.crossJoin(F.broadcast(monthly.agg(F.max("From").alias("_end")))).select(
+        "CustomerID",
+        "From",
+        F.coalesce(F.add_months(F.lead("From").over(months), -1), F.col("_end")).alias("_until"),
+        F.max("_last").over(so_far).alias("_last"),
+        F.sum("_lines").over(so_far).alias("Frequency"),
+        money_total(F.sum("_exact").over(so_far), F.sum("_inexact").over(so_far)).alias("Monetary"),
+    )
+    held = running.withColumn("AsOf", F.explode(F.expr("sequence(From, _until, interval 1 month)")))
+    labeled = rule_labels(held.withColumn("Recency", F.datediff("AsOf", F.to_date("_last"))), rules)
+    previous = F.lag("Segment_Label").over(Window.partitionBy("CustomerID").orderBy("AsOf"))
+    return labeled.select("AsOf", previous.alias("Previous_Label"), "Segment_Label").groupBy("AsOf", "Previous_Label", "Segment_Label").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def product_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought together: shared baskets, support, confidence both ways and lift over chance.
+
+    A basket is the distinct stock codes of one invoice.  Baskets are written
+    once and joined with themselves by invoice; pairs are counted map-side, and
+    Spark splits the join where one invoice is very large.
+    """
+    lines = clean_invoice_lines(spark, tables_dir).select("InvoiceNo", "StockCode").filter(F.col("InvoiceNo").isNotNull())
+    baskets = stage_table(lines.distinct(), work_dir(spark, "baskets"))
+    total = baskets.agg(F.count_distinct("InvoiceNo").alias("_all"))
+    products = baskets.filter(F.col("StockCode").isNotNull())
+    holding = stage_table(products.groupBy("StockCode").agg(F.count(F.lit(1)).alias("_n")), work_dir(spark, "product_baskets"))
+    a, b = (products.select("InvoiceNo", F.col("StockCode").alias(f"StockCode_{side}")) for side in "AB")
+    pairs = a.join(b, "InvoiceNo").filter("StockCode_A < StockCode_B").groupBy("StockCode_A", "StockCode_B").agg(F.count(F.lit(1)).alias("baskets"))
+    for side in "AB":
+        pairs = pairs.join(holding.select(F.col("StockCode").alias(f"StockCode_{side}"), F.col("_n").alias(f"_{side}")), f"StockCode_{side}")
+    both = F.col("baskets")
+    return pairs.crossJoin(F.broadcast(total)).select(
+        "StockCode_A",
+        "StockCode_B",
+        "baskets",
+        (both / F.col("_all")).alias("support"),
+        (both / F.col("_A")).alias("confidence_ab"),
+        (both / F.col("_B")).alias("confidence_ba"),
+        (both * F.col("_all") / (F.col("_A").cast("double") * F.col("_B"))).alias("lift"),
+    )
+
+
 def customer_id_normalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer ids that differ only by a trailing ``.0``, side by side with their line counts.
 

@@ -35,8 +35,11 @@ def _rule_case_sql(r: str = "Recency", f: str = "Frequency", m: str = "Monetary"
 # Bucket 0..99 of a customer id from md5('42:' || id) (DuckDB).
 SPLIT_BUCKET_SQL = "CAST(CAST(('0x' || substr(md5('42:' || CustomerID), 1, 8)) AS BIGINT) % 100 AS INTEGER)"
 
+# The five-way rule as a CASE over Recency, Frequency and Monetary (DuckDB).
+RULE_CASE_SQL = _rule_case_sql()
+
 LABELED_CTE_SQL = f"""{RFM_CTE_SQL},
-labeled AS (SELECT *, {_rule_case_sql()} AS Segment_Label FROM rfm)"""
+labeled AS (SELECT *, {RULE_CASE_SQL} AS Segment_Label FROM rfm)"""
 
 SCALED_CTE_SQL = f"""{LABELED_CTE_SQL},
 complete AS (SELECT * FROM labeled WHERE Recency IS NOT NULL AND Frequency IS NOT NULL AND Monetary IS NOT NULL),

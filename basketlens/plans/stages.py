@@ -1,6 +1,7 @@
 """The batch stages in order, with restart from the first unfinished stage.
 
-Each stage writes its outputs below ``<base>/<stage>`` and, once they are
+Each stage reads the tables that earlier stages wrote, so the raw lines are
+cleaned once.  It writes its outputs below ``<base>/<stage>`` and, once they are
 complete, a one-row progress table at ``<base>/_progress/<stage>``.  A run
 skips stages that already have a progress table and stops at the first
 stage that raises; running again with the same ``base`` resumes there.
@@ -11,37 +12,71 @@ another machine sees it.
 from __future__ import annotations
 
 import logging
+import math
 import os
 import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketlens.functions.money import spend_total
+from basketlens.operators.runs import append_run_log
 from basketlens.plans import customers, deliveries, forecasting, modeling
 from basketlens.plans.cleaning import invoice_cleaning
 from basketlens.session import path_exists, work_dir
+from basketlens.sources.tables import read_table
 
 log = logging.getLogger("basketlens")
 
 Stage = tuple[str, Callable[[SparkSession, str, str], object]]
 
 
-def _segments(spark: SparkSession, tables_dir: str, out: str) -> object:
-    clustered = spark.read.parquet(os.path.join(os.path.dirname(out), "customer_clustering", "customer_segments"))
-    return modeling.segment_reporting(spark, tables_dir, out, segments=clustered.drop("features"))
+def _earlier(spark: SparkSession, out: str, *table: str) -> DataFrame:
+    """A table that an earlier stage of the same run wrote."""
+    return spark.read.parquet(os.path.join(os.path.dirname(out), *table))
 
 
-STAGES: list[Stage] = [
-    ("raw_delivery_ingest", lambda spark, tables, out: deliveries.raw_delivery_ingest(spark, tables, out)),
-    ("invoice_cleaning", lambda spark, tables, out: invoice_cleaning(spark, tables, out)),
-    ("customer_feature_build", lambda spark, tables, out: customers.customer_feature_build(spark, tables, out)),
-    ("customer_clustering", lambda spark, tables, out: modeling.customer_clustering(spark, tables, out)),
+def _features(spark: SparkSession, tables: str, out: str) -> object:
+    return customers.customer_feature_build(spark, tables, out, clean=_earlier(spark, out, "invoice_cleaning"))
+
+
+def _clusters(spark: SparkSession, tables: str, out: str) -> object:
+    return modeling.customer_clustering(spark, tables, out, rfm=_earlier(spark, out, "customer_feature_build", "rfm_features"))
+
+
+def _segments(spark: SparkSession, tables: str, out: str) -> object:
+    clustered = _earlier(spark, out, "customer_clustering", "customer_segments")
+    return modeling.segment_reporting(spark, tables, out, segments=clustered.drop("features"))
+
+
+def _classifiers(spark: SparkSession, tables: str, out: str) -> object:
+    return modeling.segment_classifier_training(spark, tables, out, rfm=_earlier(spark, out, "customer_feature_build", "rfm_features"))
+
+
+def _churn(spark: SparkSession, tables: str, out: str) -> object:
+    return modeling.churn_model_training(spark, tables, out, churn=_earlier(spark, out, "customer_feature_build", "churn_features"))
+
+
+def _forecast(spark: SparkSession, tables: str, out: str) -> object:
+    return forecasting.revenue_forecast(spark, tables, out, revenue=_earlier(spark, out, "customer_feature_build", "revenue_timeseries"))
+
+
+REPORTING_STAGES: list[Stage] = [
+    ("invoice_cleaning", invoice_cleaning),
+    ("customer_feature_build", _features),
+    ("customer_clustering", _clusters),
     ("segment_reporting", _segments),
-    ("segment_classifier_training", lambda spark, tables, out: modeling.segment_classifier_training(spark, tables, out)),
-    ("churn_model_training", lambda spark, tables, out: modeling.churn_model_training(spark, tables, out)),
-    ("revenue_forecast", lambda spark, tables, out: forecasting.revenue_forecast(spark, tables, out)),
 ]
 
+MODEL_STAGES: list[Stage] = [
+    ("segment_classifier_training", _classifiers),
+    ("churn_model_training", _churn),
+    ("revenue_forecast", _forecast),
+]
+
+STAGES: list[Stage] = [("raw_delivery_ingest", deliveries.raw_delivery_ingest), *REPORTING_STAGES, *MODEL_STAGES]
+
 
 def run_stages(spark: SparkSession, tables_dir: str, base: str, stages: list[Stage] = STAGES) -> DataFrame:
     """Run unfinished stages in order; return (stage, status, seconds) for this run."""
@@ -67,3 +102,55 @@ def run_stages(spark: SparkSession, tables_dir: str, base: str, stages: list[Sta
 def stage_run_with_restart(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Run all stages from ingest to forecast in a fresh (or given) folder."""
     return run_stages(spark, tables_dir, base or work_dir(spark, "stages"))
+
+
+def training_run_record(spark: SparkSession, tables_dir: str, run_log: str | None = None) -> DataFrame:
+    """Train every model once and append what each run logged to ``run_log``; return the new rows.
+
+    Earlier rows of the run log stay.
+    """
+    base = work_dir(spark, "training")
+    stages = [stage for stage in REPORTING_STAGES + MODEL_STAGES if stage[0] != "segment_reporting"]
+    run_stages(spark, tables_dir, base, stages)
+    logged = spark.read.parquet(*[os.path.join(base, name, "run_log") for name, _ in stages[2:]])
+    append_run_log(logged, run_log or work_dir(spark, "run_log"))
+    return logged
+
+
+def stage_table_reconciliation(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Run the stages up to reporting and compare rows, customers and spend of the tables they wrote.
+
+    Returns one row per written table: table_name, source_table, source_rows,
+    rows_written, customers, spend.  Tables that should agree and don't are
+    logged as warnings: spend of cleaned, rfm and weekly; customers of cleaned,
+    rfm and churn; both of segments, labelled and summary.
+    """
+    base = base or work_dir(spark, "reconciliation")
+    run_stages(spark, tables_dir, base, REPORTING_STAGES)
+    each, monetary = F.count_distinct("CustomerID"), F.sum("Monetary")
+    tables = {
+        "cleaned": ("invoice_lines", "invoice_cleaning", each, spend_total()),
+        "rfm": ("cleaned", "customer_feature_build/rfm_features", each, monetary),
+        "churn": ("cleaned", "customer_feature_build/churn_features", each, F.lit(None)),
+        "weekly": ("cleaned", "customer_feature_build/revenue_timeseries", F.lit(None), F.sum("Weekly_Revenue")),
+        "segments": ("rfm", "customer_clustering/customer_segments", each, monetary),
+        "labelled": ("segments", "segment_reporting/labeled_customers", each, monetary),
+        "summary": ("segments", "segment_reporting/segment_summary", F.sum("Customer_Count"), F.sum(F.col("Avg_Monetary") * F.col("Customer_Count"))),
+    }
+    counted = {"invoice_lines": read_table(spark, tables_dir, "invoice_lines").count()}
+    rows = []
+    for name, (source, folder, customer_count, spend) in tables.items():
+        written = spark.read.parquet(os.path.join(base, folder))
+        found = written.agg(F.count(F.lit(1)), customer_count.cast("long"), F.coalesce(spend.cast("double"), F.lit(0.0)) if name != "churn" else F.lit(None).cast("double")).first()
+        counted[name] = found[0]
+        rows.append((name, source, counted[source], *found))
+    result = {row[0]: row for row in rows}
+    for column, what, groups in (
+        (4, "customers", (("cleaned", "rfm", "churn"), ("segments", "labelled", "summary"))),
+        (5, "spend", (("cleaned", "rfm", "weekly"), ("segments", "labelled", "summary"))),
+    ):
+        for first, *others in groups:
+            for other in others:
+                if not math.isclose(result[first][column] or 0, result[other][column] or 0, rel_tol=1e-9, abs_tol=1e-6):
+                    log.warning("%s of %s and %s differ: %s, %s", what, first, other, result[first][column], result[other][column])
+    return spark.createDataFrame(rows, "table_name string, source_table string, source_rows long, rows_written long, customers long, spend double")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketlens.operators import classification as cls
 from basketlens.operators import clustering as clu
 from basketlens.operators import forecast as fc
+from basketlens.operators.segments import rule_labels
 from basketlens.plans import modeling
 
 
@@ -110,10 +111,19 @@ def test_reloaded_model_predicts_the_same(spark, small, scratch):
     assert scored.count() > 0
     loaded = PipelineModel.load(os.path.join(scratch, "segment_forest"))
     data = modeling.classifier_input(spark, small)
-    again = {r.CustomerID: r.prediction for r in loaded.transform(data).collect()}
+    again = {r.CustomerID: r.prediction for r in loaded.transform(data.select("CustomerID", "Recency", "Frequency", "Monetary")).collect()}
     assert again == {r.CustomerID: r.prediction for r in scored.collect()}
 
 
+def test_saved_classifier_names_segments_of_raw_features(spark, small, scratch):
+    scored = modeling.scheduled_segment_scoring(spark, small, scratch)
+    rows = rule_labels(scored).collect()
+    assert len(rows) == len({r.CustomerID for r in rows}) >= 30 and all(0 < r.probability <= 1 for r in rows)
+    assert sum(r.Predicted_Label == r.Segment_Label for r in rows) >= 0.8 * len(rows)
+    alone = modeling.label_customers(os.path.join(scratch, "segment_forest"), scored.filter(scored.CustomerID == rows[0].CustomerID)).collect()
+    assert tuple(alone[0]) == tuple(rows[0])[:6]
+
+
 def test_churn_models(spark, small, scratch):
     scored = modeling.churn_model_training(spark, small, scratch).collect()
     assert all(0 <= r.churn_probability <= 1 and r.split == "test" for r in scored)

@@ -6,7 +6,10 @@ import os
 
 import pytest
 
+from basketlens.operators.runs import append_run_log
+from basketlens.plans import stages as st
 from basketlens.plans.stages import run_stages
+from pyspark.sql import functions as F
 
 
 def test_resume_after_a_failure(spark, scratch):
@@ -31,3 +34,26 @@ def test_resume_after_a_failure(spark, scratch):
     assert report == {"first": "already done", "second": "done", "third": "done"}
     assert calls == ["first", "second", "second", "third"]
     assert os.path.isdir(os.path.join(scratch, "third"))
+
+
+def test_tables_of_the_stages_reconcile(spark, small, scratch, caplog):
+    rows = {r.table_name: r for r in st.stage_table_reconciliation(spark, small, scratch).collect()}
+    assert list(rows) == ["cleaned", "rfm", "churn", "weekly", "segments", "labelled", "summary"]
+    assert rows["cleaned"].spend == pytest.approx(rows["rfm"].spend) == pytest.approx(rows["weekly"].spend)
+    assert rows["cleaned"].customers == rows["rfm"].rows_written == rows["churn"].rows_written
+    assert rows["segments"].customers == rows["labelled"].customers == rows["summary"].customers
+    assert "differ" not in caplog.text
+    assert {r.status for r in run_stages(spark, small, scratch, st.REPORTING_STAGES).collect()} == {"already done"}
+
+
+def test_training_runs_join_the_earlier_ones(spark, small, scratch):
+    log = os.path.join(scratch, "run_log")
+    rows = st.training_run_record(spark, small, log)
+    append_run_log(rows.limit(1), log)  # stands for a later run
+    assert spark.read.parquet(log).count() == rows.count() + 1
+    logged = {(r.run_name, r.key): r for r in rows.collect()}
+    assert {name for name, _ in logged} == {"Customer_Clustering", "Customer_Clustering_Final", "RandomForest", "LogisticRegression", "DecisionTree", "Churn_Prediction", "Revenue_Forecast"}
+    assert rows.filter(F.col("run_name") == "Customer_Clustering").count() == 18
+    assert 2 <= int(logged["Customer_Clustering_Final", "optimal_k"].text) <= 10
+    assert rows.filter("start_time > logged_at or logged_at > end_time").isEmpty()
+    assert rows.select("run_id").distinct().count() == rows.select("run_id", "start_time", "end_time").distinct().count() == 7

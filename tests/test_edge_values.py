@@ -10,7 +10,7 @@ from rows import line, lines_df
 
 from basketlens.functions.dates import iso_timestamp
 from basketlens.operators import cleaning, features
-from basketlens.plans.deliveries import BAD_MEMBER, delivery_records, typed_csv_scan, workbook_rows
+from basketlens.plans.deliveries import BAD_MEMBER, FRAME_ROWS, _records_of_file, delivery_records, typed_csv_scan, workbook_rows
 from basketlens.sources import formats
 from basketlens.sources.tables import EXPORT_COLUMNS
 
@@ -27,10 +27,17 @@ def test_iso_time_ends_with_its_seconds(spark):
 
 
 def test_csv_records_keep_long_fields_and_lone_returns():
-    assert list(formats.csv_records("a\rb,c\r\n" + "x" * 200_000 + ",d\n")) == [["a\rb", "c"], ["x" * 200_000, "d"]]
+    assert list(formats.csv_records(io.BytesIO(b"\xef\xbb\xbfa\rb,c\r\n" + b"x" * 200_000 + b",d\n"))) == [["a\rb", "c"], ["x" * 200_000, "d"]]
     assert formats.is_header(EXPORT_COLUMNS) and not formats.is_header([*EXPORT_COLUMNS, "more"])
 
 
+def test_long_files_come_in_frames_numbered_throughout():
+    content = b"1,2\n" * (FRAME_ROWS + 5)
+    for path, data in (("a.csv", content), ("a.zip", archive(a_csv=content))):
+        frames = list(_records_of_file(1, path, data))
+        assert [len(f) for f in frames] == [FRAME_ROWS, 5] and frames[1]["line_no"].tolist()[-1] == FRAME_ROWS + 5
+
+
 def archive(**members: bytes) -> bytes:
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as made:

@@ -2,7 +2,7 @@
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one
 task.  Here the ordering key is cut into ranges at approximate quantiles
-(a few hundred boundaries at most, computed by one sketch aggregate); each
+(``RANGES`` of them, computed by one sketch aggregate); each
 range computes its local running totals in parallel, and the offsets of
 earlier ranges (one small row per range) are added afterwards.  Range
 numbers are a pure function of the key, so a recomputed task gets the same
@@ -15,28 +15,28 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+RANGES = 1000
+
 
 def _ranges(df: DataFrame, key: str, buckets: int) -> DataFrame:
     """Add ``_range``: index of the key's quantile range (0 .. < buckets)."""
     probabilities = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(key, probabilities, 1000).alias("b")).first()["b"] or []
+    bounds = df.agg(F.percentile_approx(key, probabilities, 10_000).alias("b")).first()["b"] or []
     inner = sorted({float(b) for b in bounds if b is not None and b == b}) or [0.0]
     splits = [float("-inf")] + inner + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=key, outputCol="_range", handleInvalid="keep")
     return bucketizer.transform(df)
 
 
-def running_totals(df: DataFrame, order_col: str, value_cols: list[str], ascending: bool = True, buckets: int | None = None) -> DataFrame:
+def running_totals(df: DataFrame, order_col: str, value_cols: list[str], ascending: bool = True, buckets: int = RANGES) -> DataFrame:
     """Add ``<value>_before``: the sum of ``value`` over rows strictly earlier in order.
 
     Rows with equal ``order_col`` get the same total (ties are not earlier
     than each other); rows with a null ``order_col`` get null.
     """
-    spark = df.sparkSession
-    n = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     key = F.col(order_col).cast("double") if ascending else -F.col(order_col).cast("double")
     tied = df.filter(F.col(order_col).isNotNull()).groupBy(key.alias("_key")).agg(*[F.sum(c).alias(c) for c in value_cols])
-    ranged = _ranges(tied, "_key", n)
+    ranged = _ranges(tied, "_key", buckets)
     earlier = Window.partitionBy("_range").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select("_range", "_key", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_local") for c in value_cols])
     range_sums = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_{c}_range") for c in value_cols])

@@ -1,20 +1,23 @@
-"""Language-model scores of texts by a weighted backoff automaton.
-
-Counts are taken over the whole training corpus.  Frequent word sequences
-become states; from each, an arc per kept next word carries the smoothed
-log-probability, and a failure arc carries the weight of falling back to the
-next shorter state.  The root knows every word of the corpus by its add-one
-probability.
-
-What a task must hold is bounded by shares of the corpus: at most 1 / share
-words or sequences can each make up that share.  All other words are looked up
-by joins, and as none of them is frequent, no key of those joins is hot.
+"""Language-model scores of texts by backoff over word sequences.
+
+Counts are taken over the whole training corpus, and every word and every
+sequence that occurs at least twice takes part.  A word's probability after a
+sequence mixes its discounted count there with its probability after the next
+shorter sequence; the shortest is the add-one probability of the word alone.
+The logarithm of a text's probability is then a sum of one weight for each
+sequence in it: what its last word gains by the sequence being known, and what
+is left, after it, to words that were not seen there.
+
+The weights are a stored table that grows with the corpus.  Sequences above a
+share of the corpus, of which there is a bounded number, are added up where the
+texts are read.  All others are looked up by joins, and as none of them is
+frequent, no key of those joins is hot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -24,94 +27,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.tables import stored
-from basketlens.llm.words import Words, words_of
+from basketlens.llm.words import Words, mixed, words_of
 from basketlens.session import ship_package
 
 #: The end of a text as a word; no other word has this hash.
 END = np.uint64(0)
 DISCOUNT = 0.5
+#: Sequences that occur less often do not take part.
+LEAST_COUNT = 2
+#: Two to this power is the number of bits that tell which sequences may be known.
+FILTER_BITS = 28
+_PART_BITS = 15  # of one value of bitmap_construct_agg
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
-class Level:
-    """Kept sequences of one length: code (shorter sequence, next word), count, and place of their ending in the level below."""
-
-    codes: np.ndarray
-    counts: np.ndarray
-    shorter: np.ndarray
-    probability: np.ndarray
-    fallback: np.ndarray
-
+class Model:
+    """Weights of all known sequences, and what every task holds of them.
 
-@dataclass
-class Automaton:
-    """Frequent words by rising hash with their counts, and levels of kept sequences; the first level is the words."""
+    ``weights`` has (key, n, base, weight), ``base`` being null for sequences
+    of several words.  ``keys``, ``base`` and ``weight`` are the frequent ones
+    by rising key, and ``known`` has a bit set for every key there is.
+    """
 
-    words: np.ndarray
-    counts: np.ndarray
+    weights: DataFrame
     tokens: int
     distinct: int
-    starts: np.ndarray
-    levels: list[Level] = field(default_factory=list)
-
-    def __post_init__(self) -> None:
-        chance = (self.counts + 1) / (self.tokens + self.distinct + 1)
-        every = np.arange(len(self.words))
-        self.levels.append(Level(every, self.counts, np.zeros(len(every), np.int64), chance, np.ones(len(every))))
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Number of each word, -1 for words that are not frequent."""
-        return _find(self.words, hashes)
-
-    def extended(self, ids: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """Codes, at each place, of a longest kept sequence and the word after it; -1 where there is none."""
-        if not len(self.words):
-            return np.full(len(ids), -1)
-        found = np.where((ids >= 0) & self.starts[ids], ids, -1)
-        word = found
-        for depth, level in enumerate(self.levels):
-            code = np.full(len(ids), -1)
-            code[1:] = np.where((found[:-1] >= 0) & (word[1:] >= 0) & (text[1:] == text[:-1]), found[:-1] * len(self.words) + word[1:], -1)
-            if depth + 1 == len(self.levels):
-                return code
-            found = _find(self.levels[depth + 1].codes, code)
-        return code
-
-    def add_level(self, codes: np.ndarray, counts: np.ndarray) -> None:
-        """Add longer sequences with discounted probabilities, and weights for what is not kept."""
-        below, k = self.levels[-1], max(len(self.words), 1)
-        start, word = codes // k, codes % k
-        shorter = word if len(self.levels) == 1 else _find(below.codes, below.shorter[start] * k + word)
-        seen = (counts - DISCOUNT) / below.counts[start]
-        below.fallback = 1 - np.bincount(start, seen, len(below.codes))
-        self.levels.append(Level(codes, counts, shorter, seen + below.fallback[start] * below.probability[shorter], np.ones(len(codes))))
-
-    def arcs(self) -> tuple[dict[int, tuple[float, int]], list[float], list[int], list[tuple[float, int]]]:
-        """Arcs by state and word, failure weight and failure target by state, and the root's arcs by word; state 0 is the root."""
-        k, first, top = len(self.words), 1, len(self.levels) - 1
-        arcs: dict[int, tuple[float, int]] = {}
-        failing, lower = [0.0], [0]
-        roots = list(zip(np.log10(self.levels[0].probability).tolist(), np.where(self.starts & (top > 0), np.arange(k) + 1, 0).tolist()))
-        for depth, level in enumerate(self.levels):
-            below = first - len(self.levels[depth - 1].codes) if depth else 0
-            if depth:
-                # Sequences of the greatest length lead to the state of their ending.
-                target = below + level.shorter if depth == top else first + np.arange(len(level.codes))
-                source = below + level.codes // k
-                arcs.update(zip((source * k + level.codes % k).tolist(), zip(np.log10(level.probability).tolist(), target.tolist())))
-            if depth < top or not depth:
-                failing += np.log10(np.maximum(level.fallback, 1e-12)).tolist()
-                lower += (below + level.shorter if depth else level.shorter).tolist()
-            first += len(level.codes)
-        return arcs, failing, lower, roots
-
-
-def _find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Place of each wanted value in rising values, or -1."""
-    if not len(values):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-    return np.where(values[at] == wanted, at, -1)
+    order: int
+    frequent: Column
+    keys: np.ndarray
+    base: np.ndarray
+    weight: np.ndarray
+    known: np.ndarray
 
 
 def _with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -120,96 +67,119 @@ def _with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hash, after, END), np.insert(words.text, after, np.arange(words.texts))
 
 
-def _counted(values: np.ndarray, names: list[str]) -> pa.RecordBatch:
-    distinct, count = np.unique(values, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(count)], names)
+def _joined(context: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    """Key of the sequence whose first words and last words, all but one each, have the given keys."""
+    return mixed(context * _STEP + ending)
+
+
+def _may_be_known(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False only for keys that are not in the filter."""
+    slot = keys >> np.uint64(64 - FILTER_BITS)
+    return (known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _add_known(known: np.ndarray, keys: DataFrame) -> None:
+    """Set the bits of a table's ``key`` column."""
+    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    parts = keys.groupBy(F.shiftright(slot, _PART_BITS).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << _PART_BITS) - 1)).alias("bits")).toArrow()
+    rows = known.reshape(-1, (1 << _PART_BITS) // 8)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"]):
+        rows[part] |= np.frombuffer(bits.as_buffer(), np.uint8)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in words_of(batch.column(0)):
-            yield _counted(_with_ends(words)[0], ["word", "n"])
+            distinct, count = np.unique(_with_ends(words)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(count)], ["key", "n"])
 
 
-def _count_sequences(batches: Iterator[pa.RecordBatch], automaton: Broadcast) -> Iterator[pa.RecordBatch]:
+def _count_sequences(batches: Iterator[pa.RecordBatch], length: int, known: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Count sequences whose two shorter parts may be known; no other can occur often enough."""
     for batch in batches:
         for words in words_of(batch.column(0)):
-            tokens, text = _with_ends(words)
-            codes = automaton.value.extended(automaton.value.find(tokens), text)
-            yield _counted(codes[codes >= 0], ["code", "n"])
+            keys, text = _with_ends(words)
+            for _ in range(2, length):
+                keys = _joined(keys[:-1], keys[1:])
+            likely = _may_be_known(known.value, keys)
+            at = np.flatnonzero(likely[:-1] & likely[1:] & (text[: 1 - length] == text[length - 1 :]))
+            context, ending = keys[at], keys[at + 1]
+            _, first, count = np.unique(_joined(context, ending), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(ending[first].view(np.int64)), pa.array(count)], ["context", "ending", "n"])
 
 
-def train_automaton(texts: DataFrame, order: int = 3, word_share: float = 3e-7, state_share: float = 3e-5, sequence_share: float = 1e-6) -> tuple[Automaton, DataFrame]:
-    """Count a one-column table of texts; return the automaton and the stored counts (word, n) of all words.
+def _name_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        context, ending = (batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(_joined(context, ending).view(np.int64)), *batch.columns], ["key", "context", "ending", "n"])
 
-    Words of at least ``word_share`` of all tokens are held in the automaton,
-    those of ``state_share`` can take part in sequences, and a sequence is
-    kept from ``sequence_share`` and two occurrences on.
+
+def train_model(texts: DataFrame, order: int = 3, word_share: float = 3e-7, sequence_share: float = 1e-6) -> Model:
+    """Count a one-column table of texts, in sequences of up to ``order`` words.
+
+    Words of at least ``word_share`` and sequences of at least
+    ``sequence_share`` of all tokens are held by every task.  The shares
+    decide where weights are looked up, not what they are.
     """
     spark = texts.sparkSession
-    words = stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    words = stored(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most 1 / word_share rows, whatever the corpus.
-    frequent = words.filter(F.col("n") >= word_share * tokens).toArrow()
-    hashes, counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    by_hash = np.argsort(hashes)
-    hashes, counts = hashes[by_hash], counts[by_hash]
-    automaton = Automaton(hashes, counts, tokens, distinct, counts >= state_share * tokens)
-    for _ in range(1, order):
-        shared = spark.sparkContext.broadcast(automaton)
-        least = max(2, sequence_share * tokens)
-        found = texts.mapInArrow(partial(_count_sequences, automaton=shared), "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toArrow()
-        codes, counts = found["code"].to_numpy(), found["n"].to_numpy()
-        by_code = np.argsort(codes)
-        automaton.add_level(codes[by_code], counts[by_code])
-    return automaton, words
-
-
-def _traverse(words: list[int], machine: tuple, k: int) -> float:
-    """Log-probability along one walk from the root; words numbered -1 add nothing here but their failures."""
-    arcs, failing, lower, roots = machine
-    total, state = 0.0, 0
-    for word in words:
-        while state:
-            arc = arcs.get(state * k + word) if word >= 0 else None
-            if arc:
-                break
-            total += failing[state]
-            state = lower[state]
-        else:
-            if word < 0:
-                continue
-            arc = roots[word]
-        total += arc[0]
-        state = arc[1]
-    return total
-
-
-def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    automaton = shared.value
-    machine, chance = automaton.arcs(), np.log10(automaton.levels[0].probability)
+    known = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    _add_known(known, words)
+    level = words.select("key", "n", F.log10(F.col("n") + 1).alias("base"), ((F.col("n") + 1) / (tokens + distinct + 1)).alias("chance"), F.lit(0.0).alias("weight"))
+    weights = []
+    for length in range(2, order + 1):
+        counted = texts.mapInArrow(partial(_count_sequences, length=length, known=spark.sparkContext.broadcast(known)), "context long, ending long, n long")
+        repeated = counted.groupBy("context", "ending").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
+        found = stored(repeated.mapInArrow(_name_sequences, "key long, context long, ending long, n long"), "sequence-counts")
+        _add_known(known, found)
+        taken = found.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+        spare = 1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")
+        level = stored(level.join(taken, "key", "left").select("key", "n", "base", "chance", spare.alias("spare"), (F.col("weight") + F.log10(spare)).alias("weight")), "sequence-weights")
+        weights.append(level.select("key", "n", "base", "weight"))
+        before = level.select(F.col("key").alias("context"), F.col("n").alias("total"), "spare")
+        shorter = level.select(F.col("key").alias("ending"), F.col("chance").alias("shorter"))
+        seen, left = (F.col("n") - DISCOUNT) / F.col("total"), F.col("spare") * F.col("shorter")
+        level = found.join(before, "context").join(shorter, "ending").select("key", "n", F.lit(None).cast("double").alias("base"), (seen + left).alias("chance"), F.log10(1 + seen / left).alias("weight"))
+    weights.append(stored(level.select("key", "n", "base", "weight"), "sequence-weights"))
+    every = weights[0]
+    for more in weights[1:]:
+        every = every.union(more)
+    frequent = F.col("n") >= F.when(F.col("base").isNull(), sequence_share * tokens).otherwise(word_share * tokens)
+    # At most 1 / share rows of each length, whatever the corpus.
+    held = every.filter(frequent).select("key", F.coalesce("base", F.lit(0.0)).alias("base"), "weight").toArrow()
+    keys = held["key"].to_numpy().view(np.uint64)
+    by_key = np.argsort(keys)
+    return Model(every, tokens, distinct, order, frequent, keys[by_key], held["base"].to_numpy()[by_key], held["weight"].to_numpy()[by_key], known)
+
+
+def _score(batches: Iterator[pa.RecordBatch], order: int, shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Add up the frequent sequences of each text and list the others that may be known."""
+    held, base, weight, known = shared.value
     for batch in batches:
         for words in words_of(batch.column(1)):
-            tokens, text = _with_ends(words)
-            ids = automaton.find(tokens)
-            known = ids >= 0
+            keys, text = _with_ends(words)
             sizes = np.bincount(text, minlength=words.texts)
-            cuts = np.concatenate([[0], np.cumsum(sizes)]).tolist()
-            numbers = ids.tolist()
-            score = [_traverse(numbers[a:b], machine, len(automaton.words)) for a, b in zip(cuts, cuts[1:])]
-            rare = np.split(tokens[~known].view(np.int64), np.cumsum(np.bincount(text[~known], minlength=words.texts))[:-1])
-            each = [np.unique(r, return_counts=True) for r in rare]
-            lists = [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(e[0]) for e in each])]).astype(np.int32), pa.array(np.concatenate([e[i] for e in each]))) for i in (0, 1)]
+            n_known, sums, rare, rare_text = np.zeros(words.texts, np.int64), np.zeros((2, words.texts)), [], []
+            for length in range(1, order + 1):
+                if length > 1:
+                    keys = _joined(keys[:-1], keys[1:])
+                at = np.flatnonzero(_may_be_known(known, keys) & (text[: len(keys)] == text[length - 1 :]))
+                own, inside = keys[at], text[at]
+                place = np.minimum(np.searchsorted(held, own), max(len(held) - 1, 0))
+                found = held[place] == own if len(held) else np.zeros(len(own), bool)
+                place, where = place[found], inside[found]
+                sums += [np.bincount(where, values[place], words.texts) for values in (base, weight)]
+                if length == 1:
+                    n_known += np.bincount(where, minlength=words.texts)
+                rare.append(own[~found])
+                rare_text.append(inside[~found])
+            rare_text = np.concatenate(rare_text)
+            listed = np.concatenate(rare)[np.argsort(rare_text, kind="stable")].view(np.int64)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(rare_text, minlength=words.texts))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).slice(words.first, words.texts),
-                    pa.array(sizes),
-                    pa.array(np.bincount(text[known], minlength=words.texts)),
-                    pa.array(np.bincount(text[known], chance[ids[known]], words.texts)),
-                    pa.array(score, pa.float64()),
-                    *lists,
-                ],
-                ["id", "n_tokens", "n_known", "base", "score", "rare", "times"],
+                [batch.column(0).slice(words.first, words.texts), pa.array(sizes), pa.array(n_known), pa.array(sums[0]), pa.array(sums[1]), pa.ListArray.from_arrays(ends, pa.array(listed))],
+                ["id", "n_tokens", "n_known", "base", "weight", "rare"],
             )
 
 
@@ -220,34 +190,29 @@ def language_model_scores(docs: DataFrame, id_column: str = "doc_id", text_colum
     end per text; ``n_known`` counts those that occur in the documents learned
     from, which are the rows meeting ``learn_from``.  ``base_score`` is the
     text's log10 probability under add-one word frequencies, ``score`` under
-    the backoff automaton; ``settings`` are those of ``train_automaton``.  A null or empty
+    the backoff model; ``settings`` are those of ``train_model``.  A null or empty
     text is its end alone.  Repeated rows and null ids stay; other columns are
     ignored.  With nothing to learn from, every word is equally unlikely.
     """
     spark = docs.sparkSession
     ship_package(spark)
     training = docs if learn_from is None else docs.filter(learn_from)
-    automaton, counts = train_automaton(training.select(F.col(text_column).alias("text")), **settings)
-    shared = spark.sparkContext.broadcast(automaton)
+    model = train_model(training.select(F.col(text_column).alias("text")), **settings)
+    shared = spark.sparkContext.broadcast((model.keys, model.base, model.weight, model.known))
     id_type = docs.schema[id_column].dataType.simpleString()
-    columns = f"id {id_type}, n_tokens long, n_known long, base double, score double, rare array<long>, times array<long>"
-    walked = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(partial(_score, shared=shared), columns)
-    rows = stored(walked.withColumn("row", F.monotonically_increasing_id()), "model-walks")
-    rare = rows.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
-    # Rare words are never hot keys; words of the automaton are not needed again.
-    infrequent = counts.filter(F.col("n") < int(automaton.counts.min())) if len(automaton.counts) else counts
-    unseen = float(np.log10(automaton.tokens + automaton.distinct + 1))
-    looked = rare.join(infrequent, "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    added = looked.groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * (F.log10(F.col("n") + 1) - unseen)).alias("rare_score"),
-    )
-    missing = F.coalesce("rare_score", F.lit(0.0))
-    return rows.drop("rare", "times").join(added, "row", "left").select(
+    columns = f"id {id_type}, n_tokens long, n_known long, base double, weight double, rare array<long>"
+    summed = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(partial(_score, order=model.order, shared=shared), columns)
+    rows = stored(summed.withColumn("row", F.monotonically_increasing_id()), "model-sums")
+    # Rare sequences are never hot keys; frequent ones are not needed again.
+    looked = rows.select("row", F.explode("rare").alias("key")).join(model.weights.filter(~model.frequent).drop("n"), "key")
+    added = looked.groupBy("row").agg(F.count("base").alias("rare_known"), F.coalesce(F.sum("base"), F.lit(0.0)).alias("rare_base"), F.sum("weight").alias("rare_weight"))
+    unseen = float(np.log10(model.tokens + model.distinct + 1))
+    base = F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * unseen
+    return rows.drop("rare").join(added, "row", "left").select(
         F.col("id").alias(id_column),
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(automaton.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + missing).alias("base_score"),
-        (F.col("score") + missing).alias("score"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        base.alias("base_score"),
+        (base + F.col("weight") + F.coalesce("rare_weight", F.lit(0.0))).alias("score"),
     )

@@ -49,7 +49,7 @@ def test_severity_orders_texts(spark):
     assert found.filter((F.col("toxic_probability") > 0.5) != (F.col("toxic") > 0)).count() == 0
 
 
-def plain_scores(training, texts, order, states, least):
+def plain_scores(training, texts, order):
     """Interpolated probabilities by direct recursion over n-gram counts."""
 
     def tokens(text):
@@ -57,10 +57,9 @@ def plain_scores(training, texts, order, states, least):
 
     counts = Counter(tuple(t[i : i + n]) for t in map(tokens, training) for n in range(1, order + 1) for i in range(len(t) - n + 1))
     total, distinct = sum(c for g, c in counts.items() if len(g) == 1), sum(len(g) == 1 for g in counts)
-    usual = {g[0] for g, c in counts.items() if len(g) == 1 and c >= states * total}
     kept = defaultdict(dict)
-    for gram in sorted((g for g in counts if len(g) > 1), key=len):
-        if counts[gram] >= max(2, least * total) and set(gram) <= usual and (len(gram) == 2 or gram[-2] in kept[gram[:-2]]):
+    for gram in counts:
+        if len(gram) > 1 and counts[gram] >= 2:
             kept[gram[:-1]][gram[-1]] = counts[gram]
 
     def chance(context, word):
@@ -77,13 +76,13 @@ def plain_scores(training, texts, order, states, least):
         yield len(words), sum(counts[(w,)] > 0 for w in words), total, base, score
 
 
-@pytest.mark.parametrize("order,words", [(1, 0.01), (2, 0.01), (3, 0.0), (4, 0.02)])
-def test_automaton_agrees_with_the_recursion(spark, order, words):
+@pytest.mark.parametrize("order,words,sequences", [(1, 0.01, 0.001), (2, 0.01, 0.001), (3, 0.0, 0.0), (3, 1.0, 1.0), (4, 0.02, 0.001)])
+def test_every_repeated_sequence_counts(spark, order, words, sequences):
     texts = [*random_texts(60, seed=9, vocabulary=25), None, "", "unheard words"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = language_model_scores(docs, learn_from=F.col("doc_id") % 3 > 0, order=order, word_share=words, state_share=0.02, sequence_share=0.001)
+    found = language_model_scores(docs, learn_from=F.col("doc_id") % 3 > 0, order=order, word_share=words, sequence_share=sequences)
     rows = {r.doc_id: tuple(r)[1:] for r in found.collect()}
-    for i, expected in enumerate(plain_scores([t for j, t in enumerate(texts) if j % 3], texts, order, 0.02, 0.001)):
+    for i, expected in enumerate(plain_scores([t for j, t in enumerate(texts) if j % 3], texts, order)):
         assert rows[i] == pytest.approx(expected, rel=1e-9)
 
 

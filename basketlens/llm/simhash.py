@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.components import components
-from basketlens.llm.tables import stored
+from basketlens.llm.tables import row_key, stored
 from basketlens.session import ship_package
 
 HASH_SEED = 42
@@ -54,9 +54,11 @@ def fingerprint(text: str | None, words_per_shingle: int = 4) -> int:
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], words_per_shingle: int) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, the text, by its fingerprint."""
     for batch in batches:
-        bits = np.array([fingerprint(text.as_py(), words_per_shingle) for text in batch.column(1)], np.uint64)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["id", "bits"])
+        *others, texts = batch.columns
+        bits = np.array([fingerprint(text.as_py(), words_per_shingle) for text in texts], np.uint64)
+        yield pa.RecordBatch.from_arrays([*others, pa.array(bits.view(np.int64))], [*batch.schema.names[:-1], "bits"])
 
 
 def anchors(bits: np.ndarray, distance: int, check_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -171,6 +173,12 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 4, check_bits: in
     return tiled.repartition("key").sortWithinPartitions("key").mapInArrow(partial(_links, distance=distance), "a long, b long").distinct()
 
 
+def _with_roots(first: DataFrame, distance: int, check_bits: int) -> DataFrame:
+    """Add to a table of distinct fingerprints the smallest one of each one's component."""
+    roots = components(fingerprint_links(first.select("bits"), distance, check_bits)).withColumnRenamed("node", "bits")
+    return first.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+
+
 def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_per_shingle: int = 4, distance: int = 4, check_bits: int = 4) -> DataFrame:
     """Return (id, fingerprint, component_id): one row per document, grouped by linked fingerprints.
 
@@ -185,17 +193,30 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     id_type = docs.schema[id_column].dataType.simpleString()
     prints = stored(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(partial(_fingerprints, words_per_shingle=words_per_shingle), f"id {id_type}, bits long"), "fingerprints")
     first = stored(prints.groupBy("bits").agg(F.min("id").alias("first")), "distinct-fingerprints")
-    roots = components(fingerprint_links(first.select("bits"), distance, check_bits)).withColumnRenamed("node", "bits")
-    grouped = first.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+    grouped = _with_roots(first, distance, check_bits)
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = grouped.join(smallest, "root").select("bits", "component_id")
     return prints.join(named, "bits").select(F.col("id").alias(id_column), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings: int) -> DataFrame:
-    """Keep the document with the smallest id of each group, all columns unchanged.
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_per_shingle: int = 4, distance: int = 4, check_bits: int = 4) -> DataFrame:
+    """Keep one row of each group of ``simhash_groups``, all columns unchanged.
 
-    Takes the settings of ``simhash_groups``.  Rows that repeat a kept id stay.
+    It is the row with the smallest id; a row without an id is kept only where
+    the whole group has none.  Among rows that share the id, a hash of all
+    columns decides, and of fully equal rows one stays.
     """
-    keep = simhash_groups(docs, id_column, text_column, **settings).filter(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    return docs.join(keep, id_column, "left_semi")
+    ship_package(docs.sparkSession)
+    key = ["_key1", "_key2"]
+    # As one value, the columns can't clash with the key's names.
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), *row_key(*docs.columns))
+    id_type = docs.schema[id_column].dataType.simpleString()
+    texts = docs.select(F.col(id_column).alias("id"), *row_key(*docs.columns), F.col(text_column).alias("text"))
+    prints = texts.mapInArrow(partial(_fingerprints, words_per_shingle=words_per_shingle), f"id {id_type}, _key1 long, _key2 long, bits long")
+    rows = prints.groupBy("bits", "id", *key).agg(F.count("*").alias("copies"))
+    first = stored(rows.groupBy("bits").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", *key, "copies")).alias("first")), "distinct-fingerprints")
+    keep = stored(_with_roots(first, distance, check_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.*").select(*key, "copies"), "kept-rows")
+    # Stored apart, so that the planner sees how few rows have equal copies.
+    repeated = stored(keep.filter("copies > 1").select(*key), "repeated-rows")
+    single = keyed.join(keep.filter("copies = 1").select(*key), key, "left_semi")
+    return single.union(keyed.join(repeated, key, "left_semi").dropDuplicates(key)).select("doc.*")

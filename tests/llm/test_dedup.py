@@ -96,6 +96,13 @@ def test_simhash_groups_keep_one_of_each(spark):
     assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == set(expected.values())
 
 
+def test_one_row_of_each_group_stays_without_ids_too(spark):
+    alone, shared, repeated, unnamed = random_texts(4, seed=3, longest=300)
+    rows = [(None, alone, "a"), (None, shared, "a"), (5, shared, "b"), (7, repeated, "a"), (7, repeated, "a"), (7, shared, "a"), (None, unnamed, "a"), (None, unnamed, "a")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, alone, "a"), (5, shared, "b"), (7, repeated, "a"), (None, unnamed, "a")], key=str)
+
+
 def test_shared_lines_match_sql(spark, small, odd):
     for tables in (small, odd):
         compare(queries.shared_line_removal(spark, tables), tables, queries.SHARED_LINES_SQL)
@@ -141,7 +148,7 @@ def test_odd_and_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "One line here only"), (2, None)], "item_id long, text string")
     odd, none = odd_rows(spark), no_rows(spark)
     assert simhash_groups(odd).count() == 9
-    assert sorted(r.doc_id for r in drop_near_duplicates(odd).select("doc_id").collect()) == [0, 3, 3, 5, 6]
+    assert sorted(r.doc_id for r in drop_near_duplicates(odd).select("doc_id").collect()) == [0, 3, 5, 6]
     kept = drop_shared_lines(odd)
     assert kept.count() == 9 and kept.filter("n_dropped > 0").select("doc_id").collect() == [(4,)]
     assert benchmark_overlap(odd, benchmark).filter("contaminated").count() == 4

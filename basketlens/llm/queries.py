@@ -7,7 +7,7 @@ the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.backoff_lm import language_model_scores
@@ -21,6 +21,7 @@ from basketlens.llm.simhash import simhash_groups
 from basketlens.llm.tables import in_remainder
 from basketlens.llm.toxicity import toxicity_severity
 from basketlens.llm.vector_tree import nearest_neighbours
+from basketlens.llm.word_runs import collapse_runs
 
 #: Documents from this score on count as good.
 GOOD_QUALITY = 0.7
@@ -104,3 +105,24 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document lies in 13-word passages of benchmark items, and in which."""
     found = benchmark_overlap(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), span=13)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items_sha256", "contaminated")
+
+
+def word_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs its words have, the one with most periods, and digests of all runs and of the collapsed text."""
+
+    def longer(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    found = collapse_runs(docs).withColumn("best", F.aggregate("runs", F.get("runs", F.lit(0)), longer))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"].cast("string"), run["length"].cast("string"), run["period"].cast("string")))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.tables import row_key, stored
-from basketlens.llm.words import NOT_ALPHANUMERIC, Words, words_of
+from basketlens.llm.words import NOT_ALPHANUMERIC, Words, sliding, words_of
 from basketlens.session import ship_package
 
 GRAM = 5
@@ -28,16 +28,6 @@ GRAM = 5
 FILTER_CELLS = 1 << 22
 
 
-def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
-    """Smallest or largest of every ``width`` consecutive values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = best(values[:-step], values[step:])
-        done += step
-    return values
-
-
 def winnowed(words: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the fingerprints: every gram that is smallest in some window of ``span`` words of one text."""
     grams, _ = words.grams(GRAM)
@@ -45,10 +35,10 @@ def winnowed(words: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
     if len(grams) < width:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     grams |= np.uint64(1)  # 0 marks windows that cross texts
-    least = _sliding(grams, width, np.minimum)
+    least = sliding(grams, width, np.minimum)
     least[words.text[: len(least)] != words.text[span - 1 : span - 1 + len(least)]] = 0
     edge = np.zeros(width - 1, np.uint64)
-    kept = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == grams)
+    kept = np.flatnonzero(sliding(np.concatenate([edge, least, edge]), width, np.maximum) == grams)
     return kept, grams[kept]
 
 

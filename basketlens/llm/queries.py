@@ -17,6 +17,7 @@ from basketlens.llm.language_id import identify_languages
 from basketlens.llm.line_dedup import drop_shared_lines
 from basketlens.llm.mixing import mix_sources
 from basketlens.llm.quality import quality_scores
+from basketlens.llm.repeated_text import remove_repeats
 from basketlens.llm.simhash import simhash_groups
 from basketlens.llm.tables import in_remainder
 from basketlens.llm.toxicity import toxicity_severity
@@ -107,6 +108,12 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items_sha256", "contaminated")
 
 
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte counts and a digest of every document after strings of 400 bytes that occur elsewhere are removed."""
+    kept = remove_repeats(_table(spark, tables_dir, "documents"), length=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def word_run_report(docs: DataFrame) -> DataFrame:
     """Per document: how many periodic runs its words have, the one with most periods, and digests of all runs and of the collapsed text."""
 

@@ -6,7 +6,7 @@ character, so words can be found on bytes without decoding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -71,12 +71,30 @@ class Words(NamedTuple):
         return mixed(total), self.text[:count] == self.text[n - 1 : n - 1 + count]
 
 
+def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
+    """Smallest or largest of every ``width`` consecutive values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = best(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def span_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and ends to the 64-bit hashes of the bytes between them; equal bytes have equal hashes."""
+    power, inverse = _powers_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE[data] * power[: len(data)], out=sums[1:])
+    return lambda start, end: mixed((sums[end] - sums[start]) * inverse[start])
+
+
 def texts_of(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, offsets, bytes) for runs of texts of about ``limit`` bytes; null is the empty text.
 
     Only a text that is longer than the limit makes a run larger.
     """
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if not len(column):
@@ -104,8 +122,5 @@ def words_of(column: pa.Array, separators: bytes = SPACE, lower: bool = True) ->
         edge[offsets] = True
         start = np.flatnonzero(word[1:] & (~word[:-1] | edge))
         end = np.flatnonzero(word[:-1] & (~word[1:] | edge))
-        power, inverse = _powers_to(n + 1)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE[data] * power[:n], out=sums[1:])
         text = np.searchsorted(offsets, start, "right") - 1
-        yield Words(first, len(offsets) - 1, text, start, end, mixed((sums[end] - sums[start]) * inverse[start]), data)
+        yield Words(first, len(offsets) - 1, text, start, end, span_hashes(data)(start, end), data)

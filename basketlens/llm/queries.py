@@ -16,6 +16,7 @@ from basketlens.llm.decontaminate import benchmark_overlap
 from basketlens.llm.language_id import identify_languages
 from basketlens.llm.line_dedup import drop_shared_lines
 from basketlens.llm.mixing import mix_sources
+from basketlens.llm.prefix_tree import chat_digests, prefix_tree
 from basketlens.llm.quality import quality_scores
 from basketlens.llm.repeated_text import remove_repeats
 from basketlens.llm.simhash import simhash_groups
@@ -133,3 +134,18 @@ def word_run_report(docs: DataFrame) -> DataFrame:
         F.sha2(listed, 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def shared_beginnings(turns: DataFrame, chats: DataFrame | None = None) -> DataFrame:
+    """All beginnings that conversations share, with what keeping each once would save, and a digest of the conversations ending there."""
+    nodes, ends = prefix_tree(turns, chats)
+    return nodes.join(chat_digests(ends), "node", "left").select(
+        F.col("first_chat").alias("conv_id"),
+        "depth",
+        F.col("parent_chat").alias("parent_conv_id"),
+        F.col("n_chats").alias("n_convs"),
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )

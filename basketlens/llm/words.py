@@ -82,10 +82,14 @@ def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function from starts and ends to the 64-bit hashes of the bytes between them; equal bytes have equal hashes."""
+    """A function from starts and ends to the 64-bit hashes of what lies between them; equal spans have equal hashes.
+
+    ``data`` holds bytes, or hashes as unsigned 64-bit numbers.
+    """
+    values = _BYTE[data] if data.dtype == np.uint8 else data
     power, inverse = _powers_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * power[: len(data)], out=sums[1:])
+    np.cumsum(values * power[: len(data)], out=sums[1:])
     return lambda start, end: mixed((sums[end] - sums[start]) * inverse[start])
 
 

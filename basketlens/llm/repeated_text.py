@@ -25,6 +25,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,36 +111,61 @@ def _candidates(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             yield _frame(key=hashes[at], part=part, at=low - begin, span=high - low + 1)
 
 
-def _covered(size: int, ranges: list[dict] | None, extra: int = 0) -> np.ndarray:
-    """Which of ``size`` places lie in one of the ranges, each made longer by ``extra``."""
-    edges = np.zeros(size + 1, np.int64)
-    if ranges:
-        at, span = np.array([(r["at"], r["span"]) for r in ranges], np.int64).T
-        end = np.minimum(at + span, size - extra)  # as many starts as the text has
-        at, end = at[end > at], end[end > at]
-        np.add.at(edges, at, 1)
-        np.add.at(edges, end + extra, -1)
-    return np.cumsum(edges[:-1]) > 0
+def _ranges(column: pa.Array) -> tuple[np.ndarray, pa.StructArray]:
+    """Row numbers and values of all ranges in a column of lists."""
+    counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(column)), counts), column.flatten()
 
 
-def _runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the stretches that are marked."""
-    edges = np.diff(np.concatenate([[False], marked, [False]]).astype(np.int8))
-    return np.flatnonzero(edges > 0), np.flatnonzero(edges < 0)
+def _covered(offsets: np.ndarray, column: pa.Array, extra: int = 0, later: bool = False) -> np.ndarray:
+    """Which bytes of some texts lie in one of their ranges, each made longer by ``extra``; ``later`` leaves out those marked first."""
+    text, ranges = _ranges(column)
+    at, span = (pc.struct_field(ranges, name).to_numpy(zero_copy_only=False) for name in ("at", "span"))
+    low = offsets[text] + at
+    high = np.minimum(low + span, offsets[text + 1] - extra)  # as many starts as the text has
+    kept = high > low
+    if later:
+        kept &= ~pc.struct_field(ranges, "first").to_numpy(zero_copy_only=False)
+    size = int(offsets[-1]) + 1
+    return np.cumsum(np.bincount(low[kept], minlength=size) - np.bincount(high[kept] + extra, minlength=size))[:-1] > 0
+
+
+def _stretches(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the stretches that are marked, cut where texts meet."""
+    edge = np.zeros(len(marked) + 1, bool)
+    edge[offsets] = True
+    inside = np.concatenate([[False], marked, [False]])
+    return np.flatnonzero(inside[1:] & (~inside[:-1] | edge)), np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the ranges of each row, its last column, where they touch."""
+    for batch in batches:
+        row, ranges = _ranges(batch.column(batch.num_columns - 1))
+        at, span = (pc.struct_field(ranges, name).to_numpy(zero_copy_only=False) for name in ("at", "span"))
+        low = row * (2 * WHOLE) + at  # far enough apart that rows never touch
+        order = np.argsort(low)
+        low, end = low[order], np.maximum.accumulate((low + span)[order])
+        fresh = np.flatnonzero(np.concatenate([np.ones(min(1, len(low)), bool), low[1:] > end[:-1]]))
+        start, stop = low[fresh], end[np.concatenate([fresh[1:], [len(low)]])[: len(fresh)] - 1]
+        ends = np.searchsorted(start, np.arange(batch.num_rows + 1) * (2 * WHOLE)).astype(np.int32)
+        merged = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([pa.array(start % (2 * WHOLE)), pa.array(stop - start)], ["at", "span"]))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], merged], batch.schema.names)
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    return rows.mapInArrow(_merge, rows.schema)
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, offsets, data in texts_of(batch.column(2)):
-            rows, lows, parts = [], [], []
-            for i, ranges in enumerate(batch.column(3).slice(first, len(offsets) - 1)):
-                text = data[offsets[i] : offsets[i + 1]]
-                for low, high in zip(*_runs(_covered(len(text), ranges.as_py(), length - 1))):
-                    rows.append(first + i)
-                    lows.append(low)
-                    parts.append(text[low:high].tobytes())
-            rows = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(lows, pa.int64()), pa.array(parts, pa.binary())], ["_key1", "_key2", "low", "excerpt"])
+            marked = _covered(offsets, batch.column(3).slice(first, len(offsets) - 1), length - 1)
+            low, high = _stretches(marked, offsets)
+            text = np.searchsorted(offsets, low, "right") - 1
+            rows, ends = pa.array(text + first), np.concatenate([[0], np.cumsum(high - low)])
+            cut = pa.Array.from_buffers(pa.large_binary(), len(low), [None, pa.py_buffer(ends), pa.py_buffer(data[marked])]).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(low - offsets[text]), cut], ["_key1", "_key2", "low", "excerpt"])
 
 
 def _starts(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,12 +192,8 @@ def _last_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
     """All suffixes but those that equal an earlier one by rank; span 0 marks known repeats, which others may still match."""
     for batch in batches:
         for first, offsets, data in texts_of(batch.column(1)):
-            known, later = np.zeros(len(data), bool), np.zeros(len(data), bool)
-            for i, ranges in enumerate(batch.column(2).slice(first, len(offsets) - 1)):
-                if ranges.is_valid:
-                    ranges, place = ranges.as_py(), slice(offsets[i], offsets[i + 1])
-                    known[place] = _covered(offsets[i + 1] - offsets[i], ranges)
-                    later[place] = _covered(offsets[i + 1] - offsets[i], [r for r in ranges if not r["first"]])
+            ranges = batch.column(2).slice(first, len(offsets) - 1)
+            known, later = _covered(offsets, ranges), _covered(offsets, ranges, later=True)
             at, text = _starts(offsets, length)
             at, text = at[~later[at]], text[~later[at]]
             part = batch.column(0).to_numpy(zero_copy_only=False)[text + first]
@@ -181,12 +203,8 @@ def _last_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
 def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, offsets, data in texts_of(batch.column(1)):
-            gone = np.zeros(len(data), bool)
-            spans = np.zeros(len(offsets) - 1, np.int64)
-            for i, ranges in enumerate(batch.column(2).slice(first, len(offsets) - 1)):
-                if ranges.is_valid:
-                    gone[offsets[i] : offsets[i + 1]] = marked = _covered(offsets[i + 1] - offsets[i], ranges.as_py(), length - 1)
-                    spans[i] = len(_runs(marked)[0])
+            gone = _covered(offsets, batch.column(2).slice(first, len(offsets) - 1), length - 1)
+            spans = np.bincount(np.searchsorted(offsets, _stretches(gone, offsets)[0], "right") - 1, minlength=len(offsets) - 1)
             after = np.concatenate([[0], np.cumsum(~gone)])[offsets]
             kept = pa.Array.from_buffers(pa.large_binary(), len(spans), [None, pa.py_buffer(after), pa.py_buffer(data[~gone])]).cast(pa.binary())
             sizes = np.diff(offsets)
@@ -202,20 +220,20 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """
     ranges = F.collect_list(F.struct("at", "span")).alias("ranges")
     smallest = texts.select("_key1", "text").mapInArrow(partial(_candidates, length=length), PLACES)
-    zones = stored(repeated_places(smallest).groupBy(F.col("part").alias("_key1")).agg(ranges), "repeat-zones")
+    zones = stored(_merged(repeated_places(smallest).groupBy(F.col("part").alias("_key1")).agg(ranges)), "repeat-zones")
     cut = texts.join(zones, "_key1").select("_key1", "_key2", "text", "ranges").mapInArrow(partial(_excerpts, length=length), "_key1 long, _key2 long, low long, excerpt binary")
     excerpts = stored(cut.dropDuplicates(["_key1", "_key2", "low"]).withColumn("part", F.monotonically_increasing_id()), "repeat-excerpts")
     ranks = repeated_places(excerpts.select("part", "excerpt").mapInArrow(partial(_cover_suffixes, length=length), PLACES))
     ranked = stored(ranks.groupBy("part").agg(F.collect_list(F.struct("at", "span", "first")).alias("ranges")), "cover-ranks")
     last = excerpts.join(ranked, "part", "left").select("part", "excerpt", "ranges").mapInArrow(partial(_last_suffixes, length=length), PLACES)
-    single = repeated_places(last).filter("span > 0").groupBy("part").agg(ranges)
+    single = _merged(repeated_places(last).filter("span > 0").groupBy("part").agg(ranges))
     found = single.union(ranked.select("part", F.transform("ranges", lambda r: F.struct(r["at"], r["span"]))))
     placed = found.join(excerpts.select("part", "_key1", "_key2", "low"), "part").select(
         "_key1", "_key2", F.transform("ranges", lambda r: F.struct((r["at"] + F.col("low")).alias("at"), r["span"].alias("span"))).alias("ranges")
     )
     copied = texts.groupBy("_key1", "_key2").count().filter("count > 1")
     whole = copied.select("_key1", "_key2", F.array(F.struct(F.lit(0).cast("long").alias("at"), F.lit(WHOLE).alias("span"))).alias("ranges"))
-    return placed.union(whole).groupBy("_key1", "_key2").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    return _merged(placed.union(whole).groupBy("_key1", "_key2").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 400) -> DataFrame:

@@ -58,12 +58,9 @@ def param_values(log: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 
 def run_attributes(log: DataFrame) -> DataFrame:
-    """run_name, status, start_time per run (they repeat on every row of a run)."""
-    return log.groupBy("run_id").agg(
-        F.max("run_name").alias("run_name"),
-        F.max("status").alias("status"),
-        F.max("start_time").alias("start_time"),
-    )
+    """Name, status, times and experiment per run, all from the run's latest row."""
+    attributes = F.struct("run_name", "status", "start_time", "end_time", "experiment_id")
+    return log.groupBy("run_id").agg(F.max_by(attributes, F.struct("logged_at", "start_time", "status", "run_name")).alias("_a")).select("run_id", "_a.*")
 
 
 def runs_wide(log: DataFrame, metrics: list[str] = METRICS, params: list[str] = PARAMS) -> DataFrame:
@@ -168,6 +165,29 @@ def metrics_long(
     )
 
 
+def run_results(log: DataFrame) -> DataFrame:
+    """One row per run and step: the run's attributes, and maps of its ``metrics`` there and of its ``params``.
+
+    A value that was logged again counts once, with its latest value.  A run without metrics has a row at step 0.
+    """
+    entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("key", "value"))))
+    metrics = metric_values(log, per_step=True).groupBy("run_id", "step").agg(entries.alias("metrics"))
+    params = param_values(log).withColumnRenamed("text", "value").groupBy("run_id").agg(entries.alias("params"))
+    ended = log.groupBy("run_id").agg(F.max("logged_at").alias("logged_at"))
+    runs = run_attributes(log).join(ended, "run_id").join(params, "run_id", "left").join(metrics, "run_id", "left")
+    return runs.withColumn("step", F.coalesce("step", F.lit(0).cast("long")))
+
+
+def results_long(results: DataFrame) -> DataFrame:
+    """Turn a table of results, as ``run_results`` gives it, into run-log rows: one per metric and step, one per run and parameter."""
+    attributes = ["run_id", "experiment_id", "run_name", "start_time", "end_time", "status"]
+    number, text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    metrics = results.select(*attributes, F.lit("metric").alias("kind"), "step", "logged_at", F.explode("metrics").alias("key", "value")).withColumn("text", text)
+    once = results.groupBy("run_id").agg(F.min_by(F.struct(*attributes[1:], "logged_at", "params"), "step").alias("_r")).select("run_id", "_r.*")
+    params = once.select(*attributes, F.lit("param").alias("kind"), F.lit(0).cast("long").alias("step"), "logged_at", F.explode("params").alias("key", "text")).withColumn("value", number)
+    return metrics.unionByName(params).select(*attributes, "kind", "key", "step", "value", "text", "logged_at")
+
+
 def append_run_log(rows: DataFrame, path: str) -> None:
     """Append run-log rows to the Parquet run log at ``path``."""
     rows.write.mode("append").parquet(path)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.operators.ranking import running_totals
 from basketlens.plans.cleaning import CLEAN_LINES_SQL, clean_invoice_lines
 from basketlens.plans.customers import RFM_FEATURES_SQL, rfm_features
 from basketlens.session import work_dir
-from basketlens.sources.files import write_parquet
+from basketlens.sources.files import stage_table, write_parquet
 
 COHORT_RETENTION_SQL = f"""
 WITH {CLEAN_LINES_SQL},
@@ -25,6 +25,22 @@ SELECT CohortMonth, Month, cohort_customers, coalesce(n, 0) AS active_customers,
 FROM calendar LEFT JOIN active USING (CohortMonth, Month)"""
 
 
+REPURCHASE_CURVE_SQL = f"""
+WITH {CLEAN_LINES_SQL},
+days AS (SELECT DISTINCT CustomerID, CAST(InvoiceDate AS DATE) AS d FROM clean WHERE InvoiceDate IS NOT NULL),
+placed AS (SELECT CustomerID, d, row_number() OVER (PARTITION BY CustomerID ORDER BY d) AS i FROM days),
+waits AS (
+  SELECT a.CustomerID, coalesce(b.d, (SELECT max(d) FROM days)) - a.d AS days, b.d IS NOT NULL AS again
+  FROM placed a LEFT JOIN placed b ON a.CustomerID = b.CustomerID AND b.i = 2 WHERE a.i = 1
+),
+counted AS (
+  SELECT days, count(*) FILTER (WHERE again) AS returned, sum(count(*)) OVER (ORDER BY days DESC) AS at_risk FROM waits GROUP BY days
+)
+SELECT CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk, returned,
+       product(1 - returned / at_risk) OVER (ORDER BY days) AS not_returned
+FROM counted WHERE returned > 0"""
+
+
 def _cuts_sql(column: str) -> str:
     """Number of the column's cut points below a customer's value."""
     ranked = f"SELECT {column} AS v, count(*) OVER (ORDER BY {column}) AS upto, count(*) OVER () AS n FROM rfm WHERE {column} IS NOT NULL AND NOT isnan(CAST({column} AS DOUBLE))"
@@ -82,3 +98,20 @@ def rfm_score_quintiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         *customers.columns, (5 - below("Recency")).alias("R_Score"), (1 + below("Frequency")).alias("F_Score"), (1 + below("Monetary")).alias("M_Score")
     )
+
+
+def repurchase_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of new customers still to buy again, by days since their first purchase.
+
+    A product-limit estimate: customers who have not bought again count as long as they were observed.
+    The windows run over one row per number of days.
+    """
+    dated = clean_invoice_lines(spark, tables_dir).filter(F.col("InvoiceDate").isNotNull())
+    customers = dated.groupBy("CustomerID").agg(F.sort_array(F.collect_set(F.to_date("InvoiceDate"))).alias("dates"))
+    bought = stage_table(customers.select(F.get("dates", F.lit(0)).alias("first"), F.get("dates", F.lit(1)).alias("second"), F.array_max("dates").alias("last")), work_dir(spark, "purchase_days"))
+    latest = bought.agg(F.max("last").alias("latest"))  # one row
+    waits = bought.crossJoin(F.broadcast(latest)).select(F.date_diff(F.coalesce("second", "latest"), "first").alias("days"), F.col("second").isNotNull().alias("again"))
+    counted = waits.groupBy("days").agg(F.count("*").alias("customers"), F.count_if("again").alias("returned"))
+    at_risk = counted.withColumn("at_risk", F.sum("customers").over(Window.orderBy(F.desc("days")))).filter("returned > 0")
+    left = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days"))
+    return at_risk.select("days", "at_risk", "returned", left.alias("not_returned"))

@@ -8,7 +8,7 @@ columns, and parse the invoice time as the cleaning does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import month_after, week_start
@@ -229,3 +229,44 @@ def customer_id_normalisation(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     shared = ids.groupBy("base_id").agg(F.count(F.lit(1)).alias("_spellings")).filter(F.col("_spellings") > 1)
     return ids.join(shared.select("base_id"), "base_id").select("base_id", "CustomerID", "lines")
+
+
+def product_return_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link each return to the earlier sales of the same product to the same customer that it reverses.
+
+    Returns take units in order of time, from the oldest sale on that has any left.  Units sold and units taken are then two
+    rows of intervals on one line, and where a return's interval meets a sale's,
+    it takes these units.  What a return can take is limited by what was sold before it,
+    which a running minimum tells.  Units without a sale have a row of their own.
+    """
+    product = ["CustomerID", "StockCode"]
+    lines = signed_lines(spark, tables_dir).filter(F.col("InvoiceDate").isNotNull())
+    back, units = F.col("back"), F.col("units")
+    moves = lines.groupBy(*product, "InvoiceNo", "InvoiceDate", (F.col("Quantity") < 0).alias("back")).agg(F.abs(F.sum("Quantity")).alias("units"))
+    # Returns come before sales of the same moment, which they can't reverse.
+    in_time = Window.partitionBy(*product).orderBy("InvoiceDate", F.desc("back"), "InvoiceNo")
+    moves = moves.withColumns({"sold": F.sum(F.when(~back, units).otherwise(0)).over(in_time), "returned": F.sum(F.when(back, units).otherwise(0)).over(in_time)})
+    short = F.when(back, F.col("sold") - F.col("returned"))
+
+    def taken(upto: int) -> Column:
+        return F.least(F.lit(0), F.min("short").over(in_time.rowsBetween(Window.unboundedPreceding, upto)))
+
+    moves = moves.withColumn("short", short).withColumns({"end": F.col("returned") + taken(0), "start": F.when(back, F.col("returned") - units + taken(-1)).otherwise(F.col("sold") - units)})
+    moves = stage_table(moves.select(*product, "InvoiceNo", "InvoiceDate", "back", "units", "start", "end"), work_dir(spark, "returned_units"))
+    along = Window.partitionBy(*product).orderBy("start", "back", "InvoiceDate", "InvoiceNo")
+    seen = along.rowsBetween(Window.unboundedPreceding, 0)
+    parts = moves.filter("not back or end > start").select(
+        *product,
+        F.last(F.when(back, F.struct("InvoiceNo", "InvoiceDate", "end")), ignorenulls=True).over(seen).alias("r"),
+        F.last(F.when(~back, F.struct("InvoiceNo", "InvoiceDate")), ignorenulls=True).over(seen).alias("s"),
+        "start",
+        F.lead("start").over(along).alias("next"),
+    )
+    linked = parts.select(
+        *product, F.col("r.InvoiceNo").alias("ReturnInvoiceNo"), F.col("r.InvoiceDate").alias("ReturnDate"), F.col("s.InvoiceNo").alias("SaleInvoiceNo"), F.col("s.InvoiceDate").alias("SaleDate"),
+        (F.least("next", "r.end") - F.col("start")).alias("units"),
+    ).filter("ReturnInvoiceNo is not null and units > 0")
+    alone = moves.filter("back and units > end - start").select(
+        *product, F.col("InvoiceNo"), F.col("InvoiceDate"), F.lit(None).cast("string"), F.lit(None).cast(moves.schema["InvoiceDate"].dataType), F.col("units") - F.col("end") + F.col("start")
+    )
+    return linked.union(alone).withColumn("days_kept", F.date_diff("ReturnDate", "SaleDate"))

@@ -18,13 +18,20 @@ LATEST_METRIC_CTE_SQL = """m AS (
   FROM run_log WHERE kind = 'metric'
 )"""
 
+# The latest row of each run, for its name, status and times (DuckDB).
+RUN_ATTRIBUTES_CTE_SQL = """a AS (
+  SELECT run_id, experiment_id, run_name, start_time, end_time, status, logged_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY logged_at DESC NULLS LAST, start_time DESC NULLS LAST, status DESC NULLS LAST, run_name DESC NULLS LAST) AS rn FROM run_log
+  ) r WHERE rn = 1
+)"""
+
 RUNS_WIDE_SQL = f"""
 WITH {LATEST_METRIC_CTE_SQL},
 p AS (
   SELECT run_id, key, text, row_number() OVER (PARTITION BY run_id, key ORDER BY logged_at DESC, text DESC NULLS LAST) AS rn
   FROM run_log WHERE kind = 'param'
 ),
-a AS (SELECT run_id, max(run_name) AS run_name, max(status) AS status, max(start_time) AS start_time FROM run_log GROUP BY run_id),
+{RUN_ATTRIBUTES_CTE_SQL},
 mw AS (
   SELECT run_id,
          max(value) FILTER (WHERE key = 'accuracy') AS accuracy,
@@ -102,6 +109,19 @@ SELECT run_id, step AS k, distance FROM (
 ) r WHERE rn = 1"""
 
 
+# Every logged value once, the latest (DuckDB).
+RUN_METRICS_LONG_SQL = f"""
+WITH v AS (
+  SELECT run_id, kind, key, step, value, text,
+         row_number() OVER (PARTITION BY run_id, kind, key, CASE WHEN kind = 'metric' THEN step END ORDER BY logged_at DESC, value DESC NULLS LAST, text DESC NULLS LAST) AS rn
+  FROM run_log WHERE kind IN ('metric', 'param')
+),
+{RUN_ATTRIBUTES_CTE_SQL}
+SELECT run_id, experiment_id, run_name, start_time, end_time, status, kind, key, CASE WHEN kind = 'metric' THEN step ELSE 0 END AS step,
+       CASE WHEN kind = 'metric' THEN value END AS value, CASE WHEN kind = 'param' THEN text END AS text, logged_at
+FROM v JOIN a USING (run_id) WHERE rn = 1"""
+
+
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "run_log")
 
@@ -145,6 +165,5 @@ def elbow_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_metrics_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The elbow found for each logged sweep, as a new run's log rows: distance per k as metrics, the settings as parameters."""
-    elbows = elbow_choice(spark, tables_dir).groupBy("k").agg(F.count(F.lit(1)).alias("sweeps"), F.avg("distance").alias("mean_distance"))
-    return rl.metrics_long(elbows, "Elbow_Review", ["sweeps", "mean_distance"], step_col="k", params={"run_name": CLUSTERING_RUN, "metric": "WCSS"})
+    """Every run's metrics per step and its parameters as log rows, each value once and up to date."""
+    return rl.results_long(rl.run_results(_log(spark, tables_dir)))

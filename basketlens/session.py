@@ -135,16 +135,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def folder_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder; none if it does not exist."""
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
-
-
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes below a folder, read from the file system's metadata."""
     jvm = spark.sparkContext._jvm

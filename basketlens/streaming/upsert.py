@@ -1,53 +1,25 @@
-"""A keyed Parquet table that jobs change a few rows at a time.
+"""Current rows of a table whose changes arrive in batches.
 
-Every upsert writes the changed rows to a new folder of the table and leaves
-earlier folders alone.  Readers take the newest row of each key from the
-folders whose write finished, so a job stopped at any moment loses nothing,
-and a replayed micro-batch gives the same table.  Now and then a folder holds
-all rows; readers start from the latest such folder.
+Each batch's changed rows are appended to plain Parquet under its number, and
+the row of the latest batch counts for each key.  A replayed batch replaces its
+own rows, so that a job stopped at any moment loses and repeats nothing.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.session import folder_names, path_exists
-
-#: Every so many upserts, all rows are written instead of the changed ones.
-FULL_EVERY = 20
-
-
-def _current_folders(spark: SparkSession, table_path: str) -> list[str]:
-    """Finished folders from the latest full one on, newest first."""
-    found = []
-    for name in sorted(folder_names(spark, table_path), reverse=True):
-        path = os.path.join(table_path, name)
-        if path_exists(spark, os.path.join(path, "_SUCCESS")):
-            found.append(path)
-            if name.endswith("-full"):
-                break
-    return found
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    return versions.groupBy("_key").agg(F.max_by("_row", "_version").alias("_row"), F.max("_version").alias("_version"))
-
 
-def upsert(changes: DataFrame, table_path: str, keys: list[str]) -> None:
-    """Insert or replace ``changes`` (one row per key) in the table at ``table_path``."""
-    spark = changes.sparkSession
-    names = folder_names(spark, table_path)
-    version = 1 + max((int(name.split("-")[0]) for name in names), default=-1)
-    rows = changes.select(F.struct(*keys).alias("_key"), F.struct(*changes.columns).alias("_row"), F.lit(version).cast("long").alias("_version"))
-    full = version % FULL_EVERY == 0
-    if full and names:
-        rows = _newest(spark.read.parquet(*_current_folders(spark, table_path)).unionByName(rows))
-    rows.write.parquet(os.path.join(table_path, f"{version:09d}-{'full' if full else 'part'}"))
+def upsert(changes: DataFrame, table_path: str, keys: list[str], batch: int) -> None:
+    """Record ``changes``, one row per key, as those of the given batch."""
+    rows = changes.select(F.struct(*keys).alias("_key"), F.struct(*changes.columns).alias("_row"))
+    rows.write.mode("overwrite").parquet(f"{table_path}/batch={batch}")
 
 
-def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The table's current rows."""
-    return _newest(spark.read.parquet(*_current_folders(spark, table_path))).select("_row.*")
+def read_table(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
+    """The current row of each key, or those that held before a batch."""
+    rows = spark.read.parquet(table_path)
+    if before is not None:
+        rows = rows.filter(F.col("batch") < before)
+    return rows.groupBy("_key").agg(F.max_by("_row", "batch").alias("_row")).select("_row.*")

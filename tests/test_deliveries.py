@@ -8,6 +8,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from basketlens.sources.files import read_csv_inferred
 from basketlens.plans import deliveries as dl
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -98,3 +99,15 @@ def test_file_checks(spark):
     assert (checks[3].members, checks[3].header_ok, checks[3].data_records) == (1, True, 1)
     assert (checks[4].readable, checks[4].members, checks[4].header_ok) == (False, 0, False)
     assert checks[5].duplicate_of == 1 and checks[1].duplicate_of is None
+
+
+def test_column_types_are_inferred_from_the_content(spark, scratch):
+    with open(f"{scratch}/forecast.csv", "w", encoding="utf-8") as file:
+        file.write('ds,weeks,revenue,note,mixed\n2024-01-01,3,10.5,"said ""yes"", left",7\n2024-01-08,,-2,"two\nlines",x\n2024-01-15,12,1e3,,\n')
+    table = read_csv_inferred(spark, f"{scratch}/forecast.csv")
+    assert dict(table.dtypes) == {"ds": "date", "weeks": "int", "revenue": "double", "note": "string", "mixed": "string"}
+    assert [tuple(r) for r in table.orderBy("ds").collect()] == [
+        (dt.date(2024, 1, 1), 3, 10.5, 'said "yes", left', "7"),
+        (dt.date(2024, 1, 8), None, -2.0, "two\nlines", "x"),
+        (dt.date(2024, 1, 15), 12, 1000.0, None, None),
+    ]

@@ -11,7 +11,7 @@ from basketlens.plans import loyalty
 from oracle import compare
 
 
-@pytest.mark.parametrize("job,sql", [(loyalty.cohort_retention, loyalty.COHORT_RETENTION_SQL), (loyalty.rfm_score_quintiles, loyalty.RFM_SCORE_QUINTILES_SQL)])
+@pytest.mark.parametrize("job,sql", [(loyalty.cohort_retention, loyalty.COHORT_RETENTION_SQL), (loyalty.rfm_score_quintiles, loyalty.RFM_SCORE_QUINTILES_SQL), (loyalty.repurchase_curve, loyalty.REPURCHASE_CURVE_SQL)])
 def test_matches_sql_statement(spark, small, odd, job, sql):
     for tables in (small, odd):
         compare(job(spark, tables), tables, sql)

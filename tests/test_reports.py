@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import numpy as np
 import pytest
 
 from basketlens.plans import reports
@@ -49,3 +52,29 @@ def test_pairs_count_baskets_once(spark, scratch):
     lines_df(spark, [line(invoice=i, stock=s, qty=n + 1) for n, (i, s) in enumerate(baskets)]).write.parquet(f"{scratch}/invoice_lines.parquet")
     (row,) = reports.product_pair_affinity(spark, scratch).collect()
     assert tuple(row) == ("a", "b", 1, pytest.approx(1 / 3), 0.5, 1.0, 1.5)
+
+
+def test_returns_take_units_from_the_oldest_earlier_sales(spark, scratch):
+    random = np.random.default_rng(9)
+    rows = [
+        line(invoice=f"{random.integers(60):03d}", stock=str(random.integers(3)), qty=int(random.choice([-5, -3, -1, 1, 2, 4, 6])), date=f"2022-01-{random.integers(1, 29):02d} 10:00:00", customer=str(random.integers(3)))
+        for _ in range(400)
+    ]
+    rows += [line(invoice=str(i), stock="never returned", qty=i, customer="0") for i in (1, 2)]
+    lines_df(spark, rows).write.parquet(f"{scratch}/invoice_lines.parquet")
+    moves = defaultdict(int)
+    for invoice, stock, _, units, date, _, customer, *_ in set(rows):
+        moves[customer, stock, units > 0, date, invoice] += abs(units)
+    left = {key: units for key, units in moves.items() if key[2]}
+    expected = []
+    for (customer, stock, sale, date, invoice), units in sorted(moves.items(), key=lambda m: m[0][3:]):
+        for key in sorted(left, key=lambda k: k[3:]) if not sale else []:
+            if key[:2] == (customer, stock) and key[3] < date and (took := min(units, left[key])):
+                left[key] -= took
+                units -= took
+                expected.append((customer, stock, invoice, date, key[4], key[3], took))
+        if units and not sale:
+            expected.append((customer, stock, invoice, date, "", "None", units))
+    found = [(r[0], r[1], r[2], str(r[3]), r[4] or "", str(r[5]), r[6]) for r in reports.product_return_reasons(spark, scratch).collect()]
+    assert sorted(found) == sorted(expected)
+    assert sum(e[4] != "" for e in expected) > 50

@@ -17,6 +17,7 @@ SQL_JOBS = [
     (runs.elbow_metric_curve, runs.ELBOW_METRIC_CURVE_SQL),
     (runs.model_leaderboard, runs.MODEL_LEADERBOARD_SQL),
     (runs.elbow_choice, runs.ELBOW_CHOICE_SQL),
+    (runs.run_metrics_long, runs.RUN_METRICS_LONG_SQL),
 ]
 
 
@@ -90,3 +91,30 @@ def test_metrics_long_round_trip(spark):
     long = rl.metrics_long(results, "Customer_Clustering", ["WCSS", "silhouette_score"], "k", params={"optimal_k": 3})
     wide = rl.runs_wide(long).first()
     assert (wide.WCSS, wide.silhouette_score, wide.optimal_k) == (4.0, 0.2, "3")
+
+
+def test_results_of_several_runs_become_log_rows(spark):
+    rows = [
+        _row("r1", "Sweep", "metric", "WCSS", 2, 9.0, logged=1),
+        _row("r1", "Sweep", "metric", "WCSS", 2, 8.0, logged=4),
+        _row("r1", "Sweep", "metric", "WCSS", 3, 5.0, logged=2),
+        _row("r1", "Sweep", "metric", "silhouette_score", 3, float("nan"), logged=2),
+        _row("r1", "Sweep", "param", "seed", text="42", logged=1),
+        _row("r2", "Empty", "param", "model_type", text="old", logged=1),
+        _row("r2", "Empty", "param", "model_type", text="new", logged=2),
+        _row("r3", "Tagged", "tag", "owner", text="me"),
+    ]
+    found = rl.results_long(rl.run_results(_log(spark, rows))).collect()
+    assert sorted((r.run_id, r.run_name, r.kind, r.key, r.step, str(r.value), r.text) for r in found) == [
+        ("r1", "Sweep", "metric", "WCSS", 2, "8.0", None),
+        ("r1", "Sweep", "metric", "WCSS", 3, "5.0", None),
+        ("r1", "Sweep", "metric", "silhouette_score", 3, "nan", None),
+        ("r1", "Sweep", "param", "seed", 0, "None", "42"),
+        ("r2", "Empty", "param", "model_type", 0, "None", "new"),
+    ]
+
+
+def test_run_attributes_come_from_one_row(spark):
+    early, late = _row("r", "first name", "metric", "auc", 0, 0.5, logged=1, start=5), _row("r", "a later name", "metric", "auc", 0, 0.6, logged=2, start=1)
+    run = rl.runs_wide(_log(spark, [early, late])).first()
+    assert (run.run_name, run.start_time, run.auc) == ("a later name", late[3], 0.6)

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from basketlens.operators import cleaning as ops
 from basketlens.operators import features as feat
+from basketlens.operators.activity import silences
 from basketlens.streaming import jobs
-from basketlens.streaming.upsert import FULL_EVERY, read_table, upsert
+from basketlens.streaming.upsert import read_table, upsert
 from rows import line, lines_df
 
 # Arriving lines below are made up for the tests.
@@ -69,28 +72,51 @@ def test_weekly_and_customer_streams_update_earlier_results(spark, scratch):
     assert _sorted(read_table(spark, customer_table).collect()) == _sorted(expected_customers)
 
 
-def test_upsert_is_idempotent(spark, scratch):
-    table = os.path.join(scratch, "t")
-    base = spark.createDataFrame([(str(i), i) for i in range(100)], "k string, v int")
-    upsert(base, table, ["k"])
-    change = spark.createDataFrame([(str(i), -i) for i in range(90, 110)], "k string, v int")
-    upsert(change, table, ["k"])
-    upsert(change, table, ["k"])
-    got = {r.k: r.v for r in read_table(spark, table).collect()}
-    assert len(got) == 110 and got["95"] == -95 and got["5"] == 5
-
-
-def test_an_unfinished_upsert_loses_no_row(spark, scratch):
+def test_a_replayed_batch_changes_nothing(spark, scratch):
     table = os.path.join(scratch, "t")
-    for i in range(FULL_EVERY + 2):
-        upsert(spark.createDataFrame([("same", i), (f"k{i}", i)], "k string, v int").coalesce(1), table, ["k"])
-    # Made up for the test: a write that stopped before it was complete.
-    stopped = os.path.join(table, f"{FULL_EVERY + 2:09d}-full")
-    os.makedirs(stopped)
-    expected = {"same": FULL_EVERY + 1} | {f"k{i}": i for i in range(FULL_EVERY + 2)}
-    assert {r.k: r.v for r in read_table(spark, table).collect()} == expected
-    upsert(spark.createDataFrame([(None, 7)], "k string, v int"), table, ["k"])
-    assert {r.k: r.v for r in read_table(spark, table).collect()} == expected | {None: 7}
+    upsert(spark.createDataFrame([(str(i), i) for i in range(100)], "k string, v int"), table, ["k"], 0)
+    change = spark.createDataFrame([*((str(i), -i) for i in range(90, 110)), (None, 7)], "k string, v int")
+    for _ in range(2):
+        upsert(change, table, ["k"], 1)
+        got = {r.k: r.v for r in read_table(spark, table).collect()}
+        assert len(got) == 111 and got["95"] == -95 and got["5"] == 5 and got[None] == 7
+    assert read_table(spark, table, before=1).count() == 100
+
+
+# Events made up for the test: user 1 pauses 30 minutes, then 31; a late event joins two visits; one row comes twice.
+MINUTES = {1: [0, 30, 61], 2: [0, 50, 4000], 3: [10]}
+LATE = {2: [25], 3: [3000]}
+
+
+def plain_visits(minutes, gap):
+    visits = []
+    for m in sorted(minutes):
+        if visits and m - visits[-1][1] <= gap:
+            visits[-1] = (visits[-1][0], m, visits[-1][2] + 1)
+        else:
+            visits.append((m, m, 1))
+    return visits
+
+
+@pytest.mark.parametrize("gap", [30, 2880])
+def test_late_events_extend_and_join_visits(spark, scratch, gap):
+    source, table = os.path.join(scratch, "source"), os.path.join(scratch, "visits")
+    schema = "event_id long, ts timestamp_ntz, user_id long, event_type string"
+    for i, events in enumerate((MINUTES, LATE)):
+        rows = [(m, DAY + dt.timedelta(minutes=m), user, "purchase" if m == 25 else "view") for user, minutes in events.items() for m in minutes]
+        spark.createDataFrame([*rows, rows[0], (9, None, 1, "view"), (9, DAY, None, "view")], schema).coalesce(1).write.mode("append").parquet(source)
+        jobs.run_visit_stream(spark, source, schema, os.path.join(scratch, "cp"), table, gap_minutes=gap)
+    visits = read_table(spark, table).selectExpr("user_id", "inline(visits)")
+    expected = {u: plain_visits(MINUTES[u] + LATE.get(u, []), gap) for u in MINUTES}
+    at = lambda m: DAY + dt.timedelta(minutes=m)
+    assert sorted((r.user_id, r.start, r.end, r.events) for r in visits.collect()) == [(u, at(a), at(b), n) for u in expected for a, b, n in expected[u]]
+    assert visits.agg({"purchases": "sum"}).first()[0] == 1
+    quiet = []
+    for user, found in expected.items():
+        for (_, last, _), following in zip(found, [*found[1:], None]):
+            if following or last + gap < 4000:
+                quiet.append((user, at(last), at(last + gap), at(following[0]) if following else None))
+    assert sorted(tuple(r) for r in silences(visits, gap).collect()) == quiet
 
 
 def test_merge_after_cutoff_equals_full_rebuild(spark, scratch):

@@ -1,4 +1,4 @@
-"""Language-model scores of texts by backoff over word sequences.
+"""Language-model scores of texts by a weighted backoff automaton.
 
 Counts are taken over the whole training corpus, and every word and every
 sequence that occurs at least twice takes part.  A word's probability after a
@@ -9,9 +9,11 @@ sequence in it: what its last word gains by the sequence being known, and what
 is left, after it, to words that were not seen there.
 
 The weights are a stored table that grows with the corpus.  Sequences above a
-share of the corpus, of which there is a bounded number, are added up where the
-texts are read.  All others are looked up by joins, and as none of them is
-frequent, no key of those joins is hot.
+share of the corpus, of which there is a bounded number, are the states of an
+automaton that every task holds.  An arc leads from a sequence to the one longer by a
+word, a failure arc to the one without the first word.  A text is walked once from left to
+right, carrying the state and adding up what each state is worth.  All other sequences
+are looked up by joins, and as none of them is frequent, no key of those joins is hot.
 """
 
 from __future__ import annotations
@@ -19,9 +21,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,13 +45,61 @@ _PART_BITS = 15  # of one value of bitmap_construct_agg
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Automaton:
+    """Frequent sequences as states, numbered by rising key.
+
+    ``base`` is a word's own add-one probability, ``worth`` the weight of a state and of
+    all its endings, ``failure`` the state without the first word (-1: the
+    root), and ``arcs`` leads from state * size + word to the longer state.
+    """
+
+    def __init__(self, held: pa.Table, order: int) -> None:
+        held = held.take(np.argsort(held["key"].to_numpy().view(np.uint64)))
+        self.keys = held["key"].to_numpy().view(np.uint64)
+        self.base = held["base"].to_numpy()
+        every = np.arange(len(self.keys))
+        longer = held["context"].is_valid().to_numpy()
+        context, ending = (np.searchsorted(self.keys, pc.fill_null(held[name], 0).to_numpy().view(np.uint64)) for name in ("context", "ending"))
+        self.failure, last, weight = np.where(longer, ending, -1), every, held["weight"].to_numpy()
+        self.worth = weight
+        for _ in range(order - 1):
+            below = np.where(longer, ending, 0)
+            last = np.where(longer, last[below], every)
+            self.worth = weight + np.where(longer, self.worth[below], 0.0)
+        self.arcs = dict(zip((context * len(every) + last)[longer].tolist(), every[longer].tolist()))
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The state of each key, -1 for sequences that are not frequent."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
+
+    def walks(self, words: np.ndarray, sizes: np.ndarray) -> list[float]:
+        """The worth of all states on each text's way, from its words' own states."""
+        arcs, size, failure, worth = self.arcs, len(self.keys), self.failure.tolist(), self.worth.tolist()
+        numbers, totals = iter(words.tolist()), []
+        for length in sizes.tolist():
+            total, state = 0.0, -1
+            for word in islice(numbers, length):
+                if word < 0:
+                    state = -1
+                    continue
+                while state >= 0 and (found := arcs.get(state * size + word)) is None:
+                    state = failure[state]
+                state = found if state >= 0 else word
+                total += worth[state]
+            totals.append(total)
+        return totals
+
+
 @dataclass
 class Model:
     """Weights of all known sequences, and what every task holds of them.
 
     ``weights`` has (key, n, base, weight), ``base`` being null for sequences
-    of several words.  ``keys``, ``base`` and ``weight`` are the frequent ones
-    by rising key, and ``known`` has a bit set for every key there is.
+    of several words.  The ``frequent`` ones make up the automaton, and ``known``
+    has a bit set for every key there is.
     """
 
     weights: DataFrame
@@ -55,9 +107,7 @@ class Model:
     distinct: int
     order: int
     frequent: Column
-    keys: np.ndarray
-    base: np.ndarray
-    weight: np.ndarray
+    automaton: Automaton
     known: np.ndarray
 
 
@@ -124,9 +174,9 @@ def train_model(texts: DataFrame, order: int = 3, word_share: float = 3e-7, sequ
     spark = texts.sparkSession
     words = stored(texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    known, parts = np.zeros((1 << FILTER_BITS) // 8, np.uint8), ["context", "ending"]
     _add_known(known, words)
-    level = words.select("key", "n", F.log10(F.col("n") + 1).alias("base"), ((F.col("n") + 1) / (tokens + distinct + 1)).alias("chance"), F.lit(0.0).alias("weight"))
+    level = words.select("key", "n", F.log10(F.col("n") + 1).alias("base"), ((F.col("n") + 1) / (tokens + distinct + 1)).alias("chance"), F.lit(0.0).alias("weight"), *[F.lit(None).cast("long").alias(c) for c in parts])
     weights = []
     for length in range(2, order + 1):
         counted = texts.mapInArrow(partial(_count_sequences, length=length, known=spark.sparkContext.broadcast(known)), "context long, ending long, n long")
@@ -135,50 +185,46 @@ def train_model(texts: DataFrame, order: int = 3, word_share: float = 3e-7, sequ
         _add_known(known, found)
         taken = found.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
         spare = 1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")
-        level = stored(level.join(taken, "key", "left").select("key", "n", "base", "chance", spare.alias("spare"), (F.col("weight") + F.log10(spare)).alias("weight")), "sequence-weights")
-        weights.append(level.select("key", "n", "base", "weight"))
+        level = stored(level.join(taken, "key", "left").select("key", "n", "base", "chance", spare.alias("spare"), (F.col("weight") + F.log10(spare)).alias("weight"), *parts), "sequence-weights")
+        weights.append(level.select("key", "n", "base", "weight", *parts))
         before = level.select(F.col("key").alias("context"), F.col("n").alias("total"), "spare")
         shorter = level.select(F.col("key").alias("ending"), F.col("chance").alias("shorter"))
         seen, left = (F.col("n") - DISCOUNT) / F.col("total"), F.col("spare") * F.col("shorter")
-        level = found.join(before, "context").join(shorter, "ending").select("key", "n", F.lit(None).cast("double").alias("base"), (seen + left).alias("chance"), F.log10(1 + seen / left).alias("weight"))
-    weights.append(stored(level.select("key", "n", "base", "weight"), "sequence-weights"))
+        level = found.join(before, "context").join(shorter, "ending").select("key", "n", F.lit(None).cast("double").alias("base"), (seen + left).alias("chance"), F.log10(1 + seen / left).alias("weight"), *parts)
+    weights.append(stored(level.select("key", "n", "base", "weight", *parts), "sequence-weights"))
     every = weights[0]
     for more in weights[1:]:
         every = every.union(more)
-    frequent = F.col("n") >= F.when(F.col("base").isNull(), sequence_share * tokens).otherwise(word_share * tokens)
-    # At most 1 / share rows of each length, whatever the corpus.
-    held = every.filter(frequent).select("key", F.coalesce("base", F.lit(0.0)).alias("base"), "weight").toArrow()
-    keys = held["key"].to_numpy().view(np.uint64)
-    by_key = np.argsort(keys)
-    return Model(every, tokens, distinct, order, frequent, keys[by_key], held["base"].to_numpy()[by_key], held["weight"].to_numpy()[by_key], known)
+    frequent = F.col("n") >= F.when(F.col("base").isNull(), max(word_share, sequence_share) * tokens).otherwise(word_share * tokens)
+    # At most 1 / share rows of each length, whatever the corpus.  Parts of a frequent sequence are frequent as well.
+    held = every.filter(frequent).select("key", F.coalesce("base", F.lit(0.0)).alias("base"), "weight", *parts).toArrow()
+    return Model(every.drop(*parts), tokens, distinct, order, frequent, Automaton(held, order), known)
 
 
 def _score(batches: Iterator[pa.RecordBatch], order: int, shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Add up the frequent sequences of each text and list the others that may be known."""
-    held, base, weight, known = shared.value
+    """Walk each text through the automaton and list the other sequences that may be known."""
+    automaton, known = shared.value
     for batch in batches:
         for words in words_of(batch.column(1)):
             keys, text = _with_ends(words)
             sizes = np.bincount(text, minlength=words.texts)
-            n_known, sums, rare, rare_text = np.zeros(words.texts, np.int64), np.zeros((2, words.texts)), [], []
+            states = automaton.find(keys)
+            held = states >= 0
+            n_known, base = np.bincount(text[held], minlength=words.texts), np.bincount(text[held], automaton.base[states[held]], words.texts)
+            rare, rare_text = [], []
             for length in range(1, order + 1):
                 if length > 1:
                     keys = _joined(keys[:-1], keys[1:])
                 at = np.flatnonzero(_may_be_known(known, keys) & (text[: len(keys)] == text[length - 1 :]))
                 own, inside = keys[at], text[at]
-                place = np.minimum(np.searchsorted(held, own), max(len(held) - 1, 0))
-                found = held[place] == own if len(held) else np.zeros(len(own), bool)
-                place, where = place[found], inside[found]
-                sums += [np.bincount(where, values[place], words.texts) for values in (base, weight)]
-                if length == 1:
-                    n_known += np.bincount(where, minlength=words.texts)
-                rare.append(own[~found])
-                rare_text.append(inside[~found])
+                other = automaton.find(own) < 0
+                rare.append(own[other])
+                rare_text.append(inside[other])
             rare_text = np.concatenate(rare_text)
             listed = np.concatenate(rare)[np.argsort(rare_text, kind="stable")].view(np.int64)
             ends = np.concatenate([[0], np.cumsum(np.bincount(rare_text, minlength=words.texts))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(words.first, words.texts), pa.array(sizes), pa.array(n_known), pa.array(sums[0]), pa.array(sums[1]), pa.ListArray.from_arrays(ends, pa.array(listed))],
+                [batch.column(0).slice(words.first, words.texts), pa.array(sizes), pa.array(n_known), pa.array(base, pa.float64()), pa.array(automaton.walks(states, sizes), pa.float64()), pa.ListArray.from_arrays(ends, pa.array(listed))],
                 ["id", "n_tokens", "n_known", "base", "weight", "rare"],
             )
 
@@ -198,7 +244,7 @@ def language_model_scores(docs: DataFrame, id_column: str = "doc_id", text_colum
     ship_package(spark)
     training = docs if learn_from is None else docs.filter(learn_from)
     model = train_model(training.select(F.col(text_column).alias("text")), **settings)
-    shared = spark.sparkContext.broadcast((model.keys, model.base, model.weight, model.known))
+    shared = spark.sparkContext.broadcast((model.automaton, model.known))
     id_type = docs.schema[id_column].dataType.simpleString()
     columns = f"id {id_type}, n_tokens long, n_known long, base double, weight double, rare array<long>"
     summed = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(partial(_score, order=model.order, shared=shared), columns)

@@ -1,7 +1,8 @@
 """Chat formatting: the roles of conversation lines by a hidden Markov model.
 
-Every line shows signs: a speaker marker (the message's declared role, or a
-name at the start of the line), how long it is and whether it asks.  The
+A message with a declared role keeps it, and its text, whatever the text says.
+Only messages without one are read as transcripts.  There, every line shows
+signs: a speaker marker at its start, how long it is and whether it asks.  The
 states are the roles; their chances are counted over all messages of known
 role.  The best path through a conversation (Viterbi) gives each line a role,
 also where the marker is missing, and lines of one role within a message
@@ -32,6 +33,8 @@ ROLES = ("system", "user", "assistant")
 #: Other names that mark a speaker.
 ALIASES = {"human": "user", "prompter": "user", "customer": "user", "question": "user", "bot": "assistant", "gpt": "assistant", "ai": "assistant", "model": "assistant", "agent": "assistant", "answer": "assistant"}
 MARKER = re.compile(rf"^[\s#*<|\[]*({'|'.join([*ROLES, *ALIASES])})[\s*|]*[:>\]]+[\s*]*", re.IGNORECASE)
+#: Added to the number of a role that the message itself declares.
+DECLARED = len(ROLES)
 #: Chance that a marker names the right role; unusual turns are far more common than wrong markers.
 TRUST = 0.999999
 SIGNS = 64
@@ -45,17 +48,26 @@ def role_number(name: str | None) -> int:
     return ROLES.index(name) if name in ROLES else -1
 
 
-def observed(role: str | None, text: str | None) -> list[tuple[str, int, int]]:
-    """Each line of a message without its marker, the role marked there or -1, and its sign."""
+def observed(role: str | None, text: str | None) -> list[tuple[str, str, int, int]]:
+    """Each line of a message, the line without its marker, the role marked there or -1, and its sign.
+
+    Declared roles are numbered from ``DECLARED`` on.
+    """
     lines, text = [], text or ""
+    declared = role_number(role)
     for i, line in enumerate(text.split("\n")):
-        found = MARKER.match(line)
-        marked = role_number(found[1]) if found else -1 if i else role_number(role)
+        found = MARKER.match(line) if declared < 0 else None
+        marked = role_number(found[1]) if found else declared + DECLARED if declared >= 0 else -1
         size = len(line) if i else len(text)
-        lines.append((line[found.end() :] if found else line, marked, 32 * (i > 0) + 2 * min(15, size.bit_length()) + line.rstrip().endswith("?")))
+        lines.append((line, line[found.end() :] if found else line, marked, 32 * (i > 0) + 2 * min(15, size.bit_length()) + line.rstrip().endswith("?")))
     return lines
 
 
+def escaped(text: str) -> str:
+    """The text with a backslash added in every ``<|``, so that it can't be read as a turn mark; removing one restores it."""
+    return re.sub(r"<(\\*)\|", r"<\\\1|", text)
+
+
 class RoleModel:
     """Log chances of the first role, of a role after another (in the next message, in the same), and of signs by role."""
 
@@ -76,7 +88,9 @@ class RoleModel:
         weight, back = entry, []
         for inside, marked, sign in lines:
             here = self.emit[:, sign].copy()
-            if marked >= 0:
+            if marked >= DECLARED:
+                here[np.arange(len(ROLES)) != marked - DECLARED] -= 1e9
+            elif marked >= 0:
                 here += np.log((1 - TRUST) / (len(ROLES) - 1))
                 here[marked] += np.log(TRUST) - np.log((1 - TRUST) / (len(ROLES) - 1))
             if weight is None:
@@ -112,7 +126,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _lines(roles: list, texts: list) -> list[tuple[bool, int, int]]:
     """Whether each line continues a message, its marked role and its sign."""
-    return [(i > 0, marked, sign) for role, text in zip(roles, texts) for i, (_, marked, sign) in enumerate(observed(role, text))]
+    return [(i > 0, marked, sign) for role, text in zip(roles, texts) for i, (_, _, marked, sign) in enumerate(observed(role, text))]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +135,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for roles, texts, last in zip(*(batch.column(c).to_pylist() for c in ("roles", "texts", "last_before"))):
             known = role_number(last[0]) if last else None
             for inside, marked, sign in _lines(roles, texts):
-                role = marked if marked >= 0 or not inside else known
+                role = marked % DECLARED if marked >= 0 else known if inside else -1
                 if role is not None and role >= 0:
                     counts["sign", role, sign] += 1
                     if known is None:
@@ -171,12 +185,13 @@ def _render(batches: Iterator[pa.RecordBatch], model: RoleModel) -> Iterator[pa.
                 path.append(int(step[path[-1]]))
             for turn, declared, text in zip(turns, roles, texts):
                 parts: list[tuple[int, list[str]]] = []
-                for line, _, _ in observed(declared, text):
+                for line, bare, marked, _ in observed(declared, text):
                     role = path.pop()
+                    line = bare if marked == role else line  # a marker goes only where it gave the role
                     if not parts or parts[-1][0] != role:
                         parts.append((role, []))
                     parts[-1][1].append(line)
-                out += [(chat, turn, i, ROLES[role], declared is None or role != role_number(declared), "\n".join(lines).strip()) for i, (role, lines) in enumerate(parts)]
+                out += [(chat, turn, i, ROLES[role], declared is None or role != role_number(declared), escaped("\n".join(lines))) for i, (role, lines) in enumerate(parts)]
         types = [batch.schema.field("chat").type, batch.schema.field("turns").type.value_type, pa.int32(), pa.string(), pa.bool_(), pa.string()]
         columns = zip(*out) if out else [()] * 6
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["chat", "turn", "part", "role", "recovered", "text"])
@@ -187,7 +202,8 @@ def format_chats(messages: DataFrame, chat_column: str = "conv_id", turn_column:
 
     Columns: conversation, turn, ``part`` (from 0, more than one where a
     message holds several speakers), ``role``, ``recovered`` (the role is not the declared one), and
-    ``rendered``: the text between role and end marks.  Joining a
+    ``rendered``: the text between role and end marks, with a backslash added in ``<|`` where the text
+    holds it.  Declared roles always stand, and the text of such messages is unchanged.  Joining a
     conversation's rows by turn and part gives its transcript.  Messages without a turn
     number come last; those without a conversation are one conversation.
     Repeated messages stay, a null text is an empty turn, other columns are ignored.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str, allowed: Column, max_rows: int) -> DataFrame:
-    """Up to ``max_rows`` rows (text, label) of labelled documents, drawn by a hash of the id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str, allowed: Column, max_rows: int) -> pd.DataFrame:
+    """Up to ``max_rows`` rows (text, label) of labelled documents, drawn and ordered by a hash of the id.
+
+    The order is the same on any layout of the tables, so that a fit on the sample is, too.
 
     ``allowed`` is a condition on the id column that a row must meet.  Rows
     with a null id or label take no part.  A document labelled twice with
@@ -21,4 +24,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_column: str, text_col
         .limit(max_rows)
     )
     # At most max_rows short rows: safe to broadcast.
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(drawn), "id").select("text", "label")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(drawn), "id")
+    sample = texts.select(F.xxhash64("id").alias("place"), "text", "label").toPandas()
+    return sample.sort_values(["place", "label", "text"], ignore_index=True)[["text", "label"]]

@@ -140,14 +140,15 @@ def _sample_windows(frames: Iterator[pd.DataFrame], per_text: int) -> Iterator[p
 
 
 def training_windows(docs: DataFrame, text_column: str, lang_column: str, learn_from: Column, texts_per_language: int, windows_per_text: int = 2) -> pd.DataFrame:
-    """A bounded sample of labelled windows: some of up to about ``texts_per_language`` texts of each language."""
+    """A bounded sample of labelled windows: some of up to about ``texts_per_language`` distinct texts of each language."""
     usable = docs.filter(learn_from).select(F.col(text_column).alias("text"), F.col(lang_column).alias("label")).filter(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {row["label"]: row["count"] for row in usable.groupBy("label").count().collect()}
+    sizes = {row["label"]: row["count"] for row in usable.select(F.xxhash64("text"), "label").distinct().groupBy("label").count().collect()}
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, texts_per_language / n))]) if sizes else F.lit(None)
     if not sizes:
         return pd.DataFrame({"window": [], "label": []})
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    return usable.filter(draw < share[F.col("label")]).mapInPandas(lambda frames: _sample_windows(frames, windows_per_text), "window binary, label string").toPandas()
+    # Copies are drawn together and count once.
+    return usable.filter(draw < share[F.col("label")]).distinct().mapInPandas(lambda frames: _sample_windows(frames, windows_per_text), "window binary, label string").toPandas()
 
 
 def identify_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", learn_from: Column | None = None, texts_per_language: int = 1000) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import row_key, stored
+from basketlens.llm.tables import row_key, stored, whole_row
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -36,13 +36,14 @@ def shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return hashed.join(shared, ["h1", "h2"]).filter("id <> keeper").groupBy("_key1", "_key2").agg(F.collect_set("at").alias("gone"))
 
 
-def drop_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 10, min_docs: int = 2, size_column: str | None = None) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 10, min_docs: int = 2, size_column: str | None = None, counts: bool = True) -> DataFrame:
     """Drop lines found in ``min_docs`` or more documents, except in the document with the smallest id.
 
     Lines are compared without outer ASCII white space and with A-Z
     lower-cased; those under ``min_chars`` characters always stay.  Returns the
     columns of ``docs`` with the text rebuilt from the lines left, then
-    ``n_lines`` (before dropping) and ``n_dropped``.  A null or empty text is
+    ``n_lines`` (before dropping) and ``n_dropped``, which replace columns of these names; without
+    ``counts`` only the columns of ``docs``.  A null or empty text is
     one empty line, and comes back as an empty text.  ``size_column`` names a column of text
     lengths to bring up to date.  Rows that repeat an id
     count as one document; rows without an id are not counted and keep every
@@ -52,13 +53,16 @@ def drop_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: s
     gone = shared_lines(docs, id_column, text_column, min_chars, min_docs)
     text = F.coalesce(F.col("_row")[text_column], F.lit(""))
     # The input row travels as one struct, so that none of its names can clash.
-    rows = docs.select(F.struct(*docs.columns).alias("_row"), *row_key(id_column, text_column)).join(gone, ["_key1", "_key2"], "left").withColumn("_lines", F.split(text, "\n", -1))
+    rows = docs.select(whole_row(docs).alias("_row"), *row_key(id_column, text_column)).join(gone, ["_key1", "_key2"], "left").withColumn("_lines", F.split(text, "\n", -1))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("gone"))
     rebuilt = F.when(F.col("gone").isNull(), text).otherwise(F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
     rows = rows.withColumn("_text", rebuilt)
     changed = {text_column: F.col("_text"), size_column: F.length("_text").cast("long")}
+    own = {c: changed.get(c, F.col("_row")[c]).alias(c) for c in docs.columns}
+    if not counts:
+        return rows.select(*own.values())
     return rows.select(
-        *[changed.get(c, F.col("_row")[c]).alias(c) for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")],
+        *[value for c, value in own.items() if c.lower() not in ("n_lines", "n_dropped")],
         F.size("_lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"),
     )

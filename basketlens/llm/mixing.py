@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.tables import stored
+from basketlens.llm.tables import row_key, row_values, stored, whole_row
 from basketlens.session import ship_package
 
 #: Repetitions are drawn in steps of at most this mean, whose sum is again Poisson.
@@ -53,7 +53,7 @@ def repetition_rates(docs: DataFrame, source_column: str, weights: Mapping[str |
 
 
 def mix_sources(
-    docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", weights: Mapping[str | None, float] | None = None, power: float = 0.5, total: float | None = None, seed: int = 11
+    docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", weights: Mapping[str | None, float] | None = None, power: float = 0.5, total: float | None = None, seed: int = 11, copy_column: str | None = "copy"
 ) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target shares, in one global shuffled order.
 
@@ -61,9 +61,9 @@ def mix_sources(
     its source's target documents over its present ones.  The number is drawn
     by inverting the distribution at a hash of the id and ``seed``, so a rerun
     gives the same mix.  ``total`` is the number of documents to aim at, as many
-    as there are by default.  Returns the columns of ``docs`` and ``copy``, counting
-    each document's appearances from 1.  Null is a source of its own; rows
-    equal in id and source are repeated alike.  A source that is missing in ``weights``
+    as there are by default.  Returns the columns of ``docs`` and ``copy_column`` (none if
+    it is None), counting each document's appearances from 1.  Null is a source of its own; rows
+    equal in id and source are repeated alike, and those without an id if all their values are equal.  A source that is missing in ``weights``
     is left out, and an empty table stays empty.
     """
     ship_package(docs.sparkSession)
@@ -71,17 +71,19 @@ def mix_sources(
     rates = repetition_rates(docs, source_column, weights, power, total).mapInPandas(_with_steps, f"source {source_type}, rate double, parts int, steps array<double>")
     # Stored, so that the planner knows how small it is; beyond Spark's limit the join is a shuffle whose hot keys are split.
     rates = stored(rates, "repetition-rates")
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
-    joined = rows.join(rates, F.col(f"row.`{source_column}`").eqNullSafe(F.col("source")))
+    rows = docs.select(whole_row(docs).alias("row"), row_key(*row_values(docs))[0].alias("content"), F.col(source_column).alias("own"))
+    joined = rows.join(rates, F.col("own").eqNullSafe(F.col("source")))
     key = F.col("row")[id_column]
 
     def draw(part: Column) -> Column:
         """The smallest count whose cumulative probability reaches a uniform number made from the id."""
-        chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), part, key), 11) + 0.5) / float(1 << 53)
+        drawn = F.when(key.isNull(), F.xxhash64(F.lit(seed), part, "content")).otherwise(F.xxhash64(F.lit(seed), part, key))
+        chance = (F.shiftrightunsigned(drawn, 11) + 0.5) / float(1 << 53)
         return F.size(F.filter("steps", lambda step: step < chance))
 
     drawn = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), lambda times, part: times + draw(part))
     copies = joined.withColumn("times", drawn).filter("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
-    place = F.xxhash64(F.lit(seed + 1), "row", "copy")
-    own = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "copy"]
-    return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").select(*own, "copy")
+    place = F.xxhash64(F.lit(seed + 1), "content", "copy")
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if copy_column is None or c.lower() != copy_column.lower()]
+    counted = [] if copy_column is None else [F.col("copy").alias(copy_column)]
+    return copies.withColumn("place", place).select("row", "copy", "place").repartition("place").sortWithinPartitions("place").select(*columns, *counted)

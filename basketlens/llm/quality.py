@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlens.llm.labelled import labelled_sample
+from basketlens.llm.tables import whole_row
 from basketlens.llm.words import mixed, words_of
 from basketlens.session import ship_package
 
@@ -138,13 +140,13 @@ def quality_model(docs: DataFrame, labels: DataFrame, id_column: str, text_colum
     """Fit on up to ``max_rows`` documents labelled 0 or 1 whose id meets the condition ``learn_from``."""
     ship_package(docs.sparkSession)
     allowed = F.lit(True) if learn_from is None else learn_from
-    sample = labelled_sample(docs, labels, id_column, text_column, label_column, allowed, max_rows).toPandas()
+    sample = labelled_sample(docs, labels, id_column, text_column, label_column, allowed, max_rows)
     return docs.sparkSession.sparkContext.broadcast(fit_quality(sample["text"].tolist(), sample["label"].to_numpy() == 1))
 
 
-def _scored(docs: DataFrame, row: Column, row_type: str, text_column: str, model: Broadcast) -> DataFrame:
+def _scored(docs: DataFrame, row: Column, row_type: T.DataType, text_column: str, model: Broadcast) -> DataFrame:
     """Return (row, score) for every document."""
-    return docs.select(row.alias("row"), F.col(text_column).alias("text")).mapInArrow(lambda batches: _score(batches, model.value), f"row {row_type}, score double")
+    return docs.select(row.alias("row"), F.col(text_column).alias("text")).mapInArrow(lambda batches: _score(batches, model.value), T.StructType().add("row", row_type).add("score", "double"))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings: Column | int | str) -> DataFrame:
@@ -156,12 +158,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     null ids stay; other columns are ignored.
     """
     model = quality_model(docs, labels, id_column, text_column, **settings)
-    scored = _scored(docs, F.col(id_column), docs.schema[id_column].dataType.simpleString(), text_column, model)
+    scored = _scored(docs, F.col(id_column), docs.schema[id_column].dataType, text_column, model)
     return scored.select(F.col("row").alias(id_column), "score")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = 0.7, **settings: Column | int | str) -> DataFrame:
     """Keep the documents whose quality score reaches ``threshold``, with all their columns."""
     model = quality_model(docs, labels, id_column, text_column, **settings)
-    scored = _scored(docs, F.struct(*docs.columns), docs.schema.simpleString(), text_column, model)
+    scored = _scored(docs, whole_row(docs), docs.schema, text_column, model)
     return scored.filter(F.col("score") >= threshold).select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.components import components
-from basketlens.llm.tables import row_key, stored
+from basketlens.llm.tables import row_key, row_values, stored, whole_row
 from basketlens.session import ship_package
 
 HASH_SEED = 42
@@ -209,9 +209,9 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     ship_package(docs.sparkSession)
     key = ["_key1", "_key2"]
     # As one value, the columns can't clash with the key's names.
-    keyed = docs.select(F.struct(*docs.columns).alias("doc"), *row_key(*docs.columns))
+    keyed = docs.select(whole_row(docs).alias("doc"), *row_key(*row_values(docs)))
     id_type = docs.schema[id_column].dataType.simpleString()
-    texts = docs.select(F.col(id_column).alias("id"), *row_key(*docs.columns), F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), *row_key(*row_values(docs)), F.col(text_column).alias("text"))
     prints = texts.mapInArrow(partial(_fingerprints, words_per_shingle=words_per_shingle), f"id {id_type}, _key1 long, _key2 long, bits long")
     rows = prints.groupBy("bits", "id", *key).agg(F.count("*").alias("copies"))
     first = stored(rows.groupBy("bits").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", *key, "copies")).alias("first")), "distinct-fingerprints")

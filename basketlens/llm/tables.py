@@ -20,16 +20,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def row_key(*columns: str) -> list[Column]:
+def row_key(*columns: str | Column) -> list[Column]:
     """Two independent 64-bit hashes that stand for a row's values.
 
     Rows with equal values share the key, and null values are allowed, so the
     key joins results back to rows where an id may repeat or be null.
     """
-    return [
-        F.xxhash64(F.lit(salt), *[part for c in columns for part in (F.col(c), F.col(c).isNull())]).alias(name)
-        for salt, name in ((1, "_key1"), (2, "_key2"))
-    ]
+    values = [F.col(quoted(c)) if isinstance(c, str) else c for c in columns]
+    return [F.xxhash64(F.lit(salt), *[part for v in values for part in (v, v.isNull())]).alias(name) for salt, name in ((1, "_key1"), (2, "_key2"))]
+
+
+def quoted(column: str) -> str:
+    """A column name that also holds when it has a dot or a backtick in it."""
+    return f"`{column.replace('`', '``')}`"
+
+
+def whole_row(df: DataFrame) -> Column:
+    """All columns as one struct, so that none of their names can clash."""
+    return F.struct(*[F.col(quoted(c)) for c in df.columns])
+
+
+def row_values(df: DataFrame) -> list[Column]:
+    """All columns in a form that can be hashed; Spark can't hash maps, so those are taken as text."""
+    columns = [(F.col(quoted(field.name)), field.dataType.simpleString()) for field in df.schema]
+    return [F.to_json(F.struct(column.alias("m"))) if "map<" in kind else column for column, kind in columns]
 
 
 def in_remainder(id_column: str, divisor: int, remainder: int) -> Column:

@@ -127,7 +127,7 @@ def toxicity_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_
     """
     spark = docs.sparkSession
     ship_package(spark)
-    sample = labelled_sample(docs, labels, id_column, text_column, label_column, F.lit(True) if learn_from is None else learn_from, max_rows).toPandas()
+    sample = labelled_sample(docs, labels, id_column, text_column, label_column, F.lit(True) if learn_from is None else learn_from, max_rows)
     rows, marks = sparse_rows(sample["text"].tolist()), sample["label"].to_numpy(dtype=np.int64)
     grades = np.clip(marks, 0, top) if len(marks) and marks.max() > 1 else graded(rows, marks == 1, top)
     model = spark.sparkContext.broadcast(fit_severity(rows, grades, top))

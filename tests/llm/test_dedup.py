@@ -13,7 +13,7 @@ from corpus_rows import no_rows, odd_rows, random_texts
 
 from basketlens.llm import queries, simhash
 from basketlens.llm.components import components
-from basketlens.llm.decontaminate import benchmark_overlap
+from basketlens.llm.decontaminate import benchmark_overlap, drop_contaminated
 from basketlens.llm.line_dedup import drop_shared_lines
 from basketlens.llm.simhash import anchors, drop_near_duplicates, fingerprint, fingerprint_links, simhash_groups
 from oracle import compare
@@ -152,6 +152,14 @@ def test_odd_and_empty_tables(spark):
     kept = drop_shared_lines(odd)
     assert kept.count() == 9 and kept.filter("n_dropped > 0").select("doc_id").collect() == [(4,)]
     assert benchmark_overlap(odd, benchmark).filter("contaminated").count() == 4
-    assert benchmark_overlap(odd, benchmark, keep_columns=True).filter("not contaminated").count() == 5
+    assert drop_contaminated(odd, benchmark).count() == 5 and drop_contaminated(odd, benchmark).columns == odd.columns
     for result in (simhash_groups(none), drop_near_duplicates(none), drop_shared_lines(none), benchmark_overlap(none, benchmark), benchmark_overlap(odd, benchmark.limit(0)).filter("n_hit > 0")):
         assert result.count() == 0
+
+
+def test_items_without_an_id_and_endless_repetition(spark):
+    # Texts made up for the test.
+    docs = spark.createDataFrame([(1, "no " * 1_000_000), (2, "one two three four " * 5), (3, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two three four " * 4), ("a", "no " * 500), ("b", "no no")], "item_id string, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in benchmark_overlap(docs, items).collect()}
+    assert found == {1: (1_000_000, 1_000_000, ["a", "b"], True), 2: (20, 20, [], True), 3: (1, 0, [], False)}

@@ -49,6 +49,21 @@ def test_severity_orders_texts(spark):
     assert found.filter((F.col("toxic_probability") > 0.5) != (F.col("toxic") > 0)).count() == 0
 
 
+def test_fits_do_not_depend_on_the_layout(spark, medium):
+    docs, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
+    for scores in (quality_scores, toxicity_severity):
+        first, second = ({r[0]: r[1] for r in scores(d, s).collect()} for d, s in ((docs, labels), (docs.repartition(7), labels.repartition(3))))
+        assert first == second
+
+
+def test_a_language_of_many_copies_is_learned(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test: one text, very often, in a language of its own.
+    copies = spark.range(4000).select((F.col("id") + 10**6).alias("doc_id"), F.lit("зима была долгой и очень холодной " * 8).alias("text"), F.lit("ru").alias("lang"))
+    found = identify_languages(docs.union(copies)).filter(F.col("doc_id") >= 10**6)
+    assert found.filter("lang_pred = 'ru'").count() == 4000
+
+
 def plain_scores(training, texts, order):
     """Interpolated probabilities by direct recursion over n-gram counts."""
 

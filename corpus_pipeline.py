@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.llm.decontaminate import benchmark_overlap
+from basketlens.llm.decontaminate import drop_contaminated
 from basketlens.llm.line_dedup import drop_shared_lines
 from basketlens.llm.mixing import mix_sources
 from basketlens.llm.quality import keep_good
@@ -24,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that several documents share from all but the first."""
-    return drop_shared_lines(docs, size_column="n_chars").drop("n_lines", "n_dropped")
+    return drop_shared_lines(docs, size_column="n_chars", counts=False)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,13 +34,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold too much of a benchmark."""
-    judged = benchmark_overlap(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), keep_columns=True)
-    return judged.filter("not contaminated").drop("contaminated")
+    return drop_contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Bring sources to their shares of the training mix."""
-    return mix_sources(docs)
+    return mix_sources(docs, copy_column=None)
 
 
 STAGES = [

@@ -39,6 +39,8 @@ COVER = (0, 1, 3, 13, 32, 36, 43, 52)
 PLACES = "key long, part long, at long, span long"
 #: Span of a range that holds all starts of a text.
 WHOLE = 1 << 40
+#: State of a place whose key an earlier place of the same task has; 1 is that earlier place, 0 a place alone with its key.
+SETTLED = 2
 
 _in_cover = np.isin(np.arange(COVER_STEP), COVER)
 
@@ -69,13 +71,15 @@ def _sorted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Within one task's rows, settle the keys that occur twice: only the first place still has to look for others."""
     for (key, part, at, span), before, after in _sorted_rows(batches):
-        yield _frame(key=key, part=part, at=at, span=span, state=np.where(before, 2, np.where(after, 1, 0)).astype(np.int64))
+        state = np.where(before, SETTLED, np.where(after, 1, 0))
+        yield _frame(key=key, part=part, at=at, span=4 * span + state)  # in one number, as there are very many rows
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (_, part, at, span, state), before, after in _sorted_rows(batches):
+    for (_, part, at, span), before, after in _sorted_rows(batches):
+        span, state = span // 4, span % 4
         kept = before | after | (state > 0)
-        yield _frame(part=part[kept], at=at[kept], span=span[kept], first=(~before & (state < 2))[kept])
+        yield _frame(part=part[kept], at=at[kept], span=span[kept], first=(~before & (state < SETTLED))[kept])
 
 
 def repeated_places(rows: DataFrame) -> DataFrame:
@@ -85,8 +89,8 @@ def repeated_places(rows: DataFrame) -> DataFrame:
     the keys that it holds several times and sends one row for each of them, so
     that a very common key doesn't meet in one task.
     """
-    met = rows.sortWithinPartitions("key", "part", "at").mapInArrow(_meet, f"{PLACES}, state long")
-    dealt = F.when(F.col("state") == 2, F.xxhash64("part", "at")).otherwise(F.col("key"))
+    met = rows.sortWithinPartitions("key", "part", "at").mapInArrow(_meet, PLACES)
+    dealt = F.when(F.col("span") % 4 == SETTLED, F.xxhash64("part", "at")).otherwise(F.col("key"))
     return met.repartition(dealt).sortWithinPartitions("key", "part", "at").mapInArrow(_repeated, "part long, at long, span long, first boolean")
 
 

@@ -88,8 +88,8 @@ def dual_coordinate_descent(examples: list[tuple[np.ndarray, np.ndarray]], signs
     return weights
 
 
-def fit_quality(texts: list[str | None], good: np.ndarray, cost: float = 1.0, smoothing: float = 1.0) -> QualityModel:
-    """Fit on texts marked good (true) or not; a fifth of them calibrates the probabilities.
+def fit_quality(rows: list[np.ndarray], good: np.ndarray, cost: float = 1.0, smoothing: float = 1.0) -> QualityModel:
+    """Fit on the indicators of texts marked good (true) or not; a fifth of them calibrates the probabilities.
 
     With fewer than two kinds of label the model gives every text the
     smoothed share of good ones.
@@ -100,9 +100,6 @@ def fit_quality(texts: list[str | None], good: np.ndarray, cost: float = 1.0, sm
     spare = np.arange(len(good)) % 5 == 0
     if len(set(good[~spare].tolist())) < 2:
         return constant
-    rows: list[np.ndarray] = []
-    for _, count, text, feature in indicators(pa.array(texts, pa.large_string())):
-        rows += np.split(feature.astype(np.int32), np.searchsorted(text, np.arange(1, count)))
     ratio = np.zeros(size)
     for kind, sign in ((True, 1), (False, -1)):
         counts = smoothing + np.bincount(np.concatenate([rows[i] for i in np.flatnonzero((good == kind) & ~spare)]), minlength=size)
@@ -136,12 +133,12 @@ def _score(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[p
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["row", "score"])
 
 
-def quality_model(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str = "quality", learn_from: Column | None = None, max_rows: int = 4000) -> Broadcast:
+def quality_model(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, label_column: str = "quality", learn_from: Column | None = None, max_rows: int = 8000) -> Broadcast:
     """Fit on up to ``max_rows`` documents labelled 0 or 1 whose id meets the condition ``learn_from``."""
     ship_package(docs.sparkSession)
     allowed = F.lit(True) if learn_from is None else learn_from
-    sample = labelled_sample(docs, labels, id_column, text_column, label_column, allowed, max_rows)
-    return docs.sparkSession.sparkContext.broadcast(fit_quality(sample["text"].tolist(), sample["label"].to_numpy() == 1))
+    sample = labelled_sample(docs, labels, id_column, text_column, label_column, allowed, max_rows, indicators)
+    return docs.sparkSession.sparkContext.broadcast(fit_quality(sample["feature"].tolist(), sample["label"].to_numpy() == 1))
 
 
 def _scored(docs: DataFrame, row: Column, row_type: T.DataType, text_column: str, model: Broadcast) -> DataFrame:

@@ -52,15 +52,6 @@ def word_counts(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         yield words.first, words.texts, distinct >> FEATURE_BITS, distinct & ((1 << FEATURE_BITS) - 1), np.log1p(count)
 
 
-def sparse_rows(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Features and values of each text."""
-    rows: list[tuple[np.ndarray, np.ndarray]] = []
-    for _, count, text, feature, value in word_counts(pa.array(texts, pa.large_string())):
-        cuts = np.searchsorted(text, np.arange(1, count))
-        rows += zip(np.split(feature.astype(np.int32), cuts), np.split(value.astype(np.float32), cuts))
-    return rows
-
-
 def telling_features(rows: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> np.ndarray:
     """How many standard errors more often each feature occurs in toxic texts; 0 below ``TELLING`` either way."""
     size = 1 << FEATURE_BITS
@@ -114,12 +105,12 @@ def _score(batches: Iterator[pa.RecordBatch], model: SeverityModel) -> Iterator[
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(exceeds.sum(axis=1)), pa.array(exceeds[:, 0])], ["id", "severity", "toxic_probability"])
 
 
-def toxicity_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", learn_from: Column | None = None, top: int = 3, max_rows: int = 6000) -> DataFrame:
+def toxicity_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic", learn_from: Column | None = None, top: int = 3, max_rows: int = 12_000) -> DataFrame:
     """Return (id, severity, toxic_probability, toxic) for every document.
 
     ``severity`` is the expected grade from 0 (clean) to ``top``;
     ``toxic`` says whether a grade above 0 is likelier than not.  Learns from
-    up to ``max_rows`` labelled documents.  Labels above 1 are taken as grades;
+    up to ``max_rows`` labelled documents, of which toxic ones fill a tenth where there are enough.  Labels above 1 are taken as grades;
     if there are only 0 and 1, toxic texts are graded by how many telling words
     they hold.  Without labels every text scores the same.  Null and empty
     texts score as texts without known words.  Repeated rows and null ids
@@ -127,8 +118,8 @@ def toxicity_severity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_
     """
     spark = docs.sparkSession
     ship_package(spark)
-    sample = labelled_sample(docs, labels, id_column, text_column, label_column, F.lit(True) if learn_from is None else learn_from, max_rows)
-    rows, marks = sparse_rows(sample["text"].tolist()), sample["label"].to_numpy(dtype=np.int64)
+    sample = labelled_sample(docs, labels, id_column, text_column, label_column, F.lit(True) if learn_from is None else learn_from, max_rows, word_counts)
+    rows, marks = list(zip(sample["feature"], sample["value"])), sample["label"].to_numpy(dtype=np.int64)
     grades = np.clip(marks, 0, top) if len(marks) and marks.max() > 1 else graded(rows, marks == 1, top)
     model = spark.sparkContext.broadcast(fit_severity(rows, grades, top))
     id_type = docs.schema[id_column].dataType.simpleString()

@@ -48,14 +48,18 @@ class Tree(NamedTuple):
                 at[rows] = node
         return at
 
-    def visits(self, query: np.ndarray, count: int) -> list[int]:
-        """The first ``count`` leaves met when the node with the largest inner product is opened next."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < count:
+    def visits(self, query: np.ndarray, count: int, sizes: dict[int, int] | None = None, enough: int = 0) -> list[int]:
+        """The first ``count`` leaves met when the node with the largest inner product is opened next.
+
+        Goes on until the leaves, whose ``sizes`` count ids, hold ``enough`` ids besides the query's own.
+        """
+        queue, found, others = [(0.0, 0)], [], 0
+        while queue and (len(found) < count or others < enough):
             _, node = heapq.heappop(queue)
             children = self.children[node]
             if not len(children):
                 found.append(node)
+                others += max(sizes.get(node, 0) - 1, 0) if sizes else 0
             for nearness, child in zip((self.centres[children] @ query).tolist(), children.tolist()):
                 heapq.heappush(queue, (-nearness, child))
         return found
@@ -66,10 +70,7 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def fit_tree(vectors: np.ndarray, branches: int = 8, leaf_share: float = 1 / 64, rounds: int = 8, seed: int = 5) -> Tree:
-    """Split vectors by k-means into ``branches`` groups, and each again, until a group holds ``leaf_share`` of them or less.
-
-    The number of leaves, and so of rows per query, does not depend on the number of vectors.
-    """
+    """Split vectors by k-means into ``branches`` groups, and each again, until a group holds ``leaf_share`` of them or less."""
     leaf_size = max(1, len(vectors) * leaf_share)
     random = np.random.default_rng(seed)
     centres, children, waiting = [vectors.mean(axis=0) if len(vectors) else np.zeros(vectors.shape[1])], [np.zeros(0, np.int64)], [(0, vectors)]
@@ -123,10 +124,10 @@ def _file(batches: Iterator[pa.RecordBatch], tree: Broadcast) -> Iterator[pa.Rec
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tree.value.leaves(_matrix(batch.column(1))))], ["id", "vector", "is_query", "leaf"])
 
 
-def _visit(batches: Iterator[pa.RecordBatch], tree: Broadcast, visits: int) -> Iterator[pa.RecordBatch]:
+def _visit(batches: Iterator[pa.RecordBatch], tree: Broadcast, visits: int, sizes: dict[int, int], enough: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            lists = [tree.value.visits(query, visits) for query in _matrix(batch.column(1))]
+            lists = [tree.value.visits(query, visits, sizes, enough) for query in _matrix(batch.column(1))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int64()))], ["id", "vector", "leaves"])
 
 
@@ -160,7 +161,7 @@ def calibrated_visits(filed: DataFrame, tree: Broadcast, sample: pd.DataFrame, c
 
 
 def nearest_neighbours(
-    vectors: DataFrame, id_column: str, vector_column: str, is_query: Column, count: int = 20, recall: float = 0.97, fit_rows: int = 20_000, calibration_queries: int = 100
+    vectors: DataFrame, id_column: str, vector_column: str, is_query: Column, count: int = 20, recall: float = 0.97, fit_rows: int = 20_000, calibration_queries: int = 100, leaf_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Return (query_id, rank, vec_id, score): the ``count`` vectors of largest inner product for each query.
 
@@ -168,7 +169,11 @@ def nearest_neighbours(
     another id.  Nearest first, ties to the smaller id; the score is computed
     in double precision.  The tree is fitted on up to ``fit_rows`` vectors and
     calibrated on up to ``calibration_queries`` queries, each compared with every
-    vector; all vectors are filed and searched.  Rows without an id, and vectors that are null,
+    vector; all vectors are filed and searched.  A leaf holds about a 64th of the
+    vectors, and ``leaf_rows`` at most as long as there are fewer leaves than
+    sampled vectors, so that clustered vectors are compared with their
+    surroundings only, however large the table.  A query opens more leaves than calibrated
+    where those hold too few candidates.  Rows without an id, and vectors that are null,
     zero, of another length than most, or hold a null or non-finite component,
     take no part.  Equal rows count once.
     """
@@ -182,15 +187,17 @@ def nearest_neighbours(
     drawn = usable.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(fit_rows).toPandas()
     if drawn.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    tree = spark.sparkContext.broadcast(fit_tree(_matrix(drawn["vector"])))
+    tree = spark.sparkContext.broadcast(fit_tree(_matrix(drawn["vector"]), leaf_share=min(1 / 64, leaf_rows / lengths["count"])))
     filed = stored(usable.select("id", "vector", "is_query").mapInArrow(partial(_file, tree=tree), "id long, vector array<double>, is_query boolean, leaf long"), "filed-vectors")
     trial = filed.filter("is_query").select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(calibration_queries).toPandas()
     if trial.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     visits = calibrated_visits(filed.select("id", "vector", "leaf"), tree, trial, count, recall)
-    visiting = filed.filter("is_query").select("id", "vector").mapInArrow(partial(_visit, tree=tree, visits=visits), "id long, vector array<double>, leaves array<long>")
-    visiting = visiting.select("id", "vector", F.explode("leaves").alias("leaf"))
     # One row per leaf, and there are fewer leaves than sampled vectors.
+    sizes = dict(filed.groupBy("leaf").agg(F.count_distinct("id")).toPandas().itertuples(index=False))
+    visiting = filed.filter("is_query").select("id", "vector").mapInArrow(partial(_visit, tree=tree, visits=visits, sizes=sizes, enough=count), "id long, vector array<double>, leaves array<long>")
+    visiting = visiting.select("id", "vector", F.explode("leaves").alias("leaf"))
+    # One row per leaf here, too.
     blocks = F.broadcast(
         filed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts")).join(visiting.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("turns")), "leaf")
     )

@@ -15,7 +15,7 @@ from basketlens.llm.backoff_lm import DISCOUNT, language_model_scores
 from basketlens.llm.language_id import identify_languages
 from basketlens.llm.quality import keep_good, quality_scores
 from basketlens.llm.toxicity import toxicity_severity
-from basketlens.llm.vector_tree import nearest_neighbours
+from basketlens.llm.vector_tree import fit_tree, nearest_neighbours
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,14 @@ def test_severity_orders_texts(spark):
     assert found.filter((F.col("toxic_probability") > 0.5) != (F.col("toxic") > 0)).count() == 0
 
 
+def test_a_rare_kind_of_text_is_learned(spark):
+    # The insult is made up for this test; one text in a hundred holds it.
+    docs = spark.createDataFrame([(i, t + " vile" * (i % 100 == 0)) for i, t in enumerate(random_texts(3000, seed=5))], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 100 == 0).cast("int").alias("toxic"))
+    found = toxicity_severity(docs, labels, max_rows=300)
+    assert found.filter("toxic != (doc_id % 100 = 0)").count() == 0
+
+
 def test_fits_do_not_depend_on_the_layout(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
     for scores in (quality_scores, toxicity_severity):
@@ -125,6 +133,38 @@ def test_neighbours_with_ties_and_unusable_vectors(spark):
     assert nearest_neighbours(table.limit(0), "id", "vector", F.lit(True)).count() == 0
 
 
+def clustered_vectors(count, size=25, seed=4):
+    """Vectors of length one in tight groups, whose number grows with the table."""
+    random = np.random.default_rng(seed)
+    vectors = np.repeat(random.normal(size=(count // size, 16)), size, axis=0) + random.normal(scale=0.05, size=(count // size * size, 16))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_clustered_vectors_meet_a_shrinking_share_of_the_table():
+    def compared(count):
+        vectors = clustered_vectors(count)
+        tree = fit_tree(vectors, leaf_share=100 / count)
+        leaf = tree.leaves(vectors)
+        rows = np.bincount(leaf, minlength=len(tree.children))
+        needed = []
+        for query in range(0, count, count // 40):
+            order = tree.visits(vectors[query], len(tree.children))
+            near = np.argsort(-(vectors @ vectors[query]))[1:21]
+            needed += [order.index(at) + 1 for at in leaf[near]]
+        visits = int(np.quantile(needed, 0.95))
+        return np.mean([rows[tree.visits(v, visits)].sum() for v in vectors[:: count // 40]])
+
+    assert compared(16_000) < 4 * compared(2000)
+
+
+def test_a_lonely_query_opens_leaves_until_it_has_enough(spark):
+    vectors = clustered_vectors(1000)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(5000, [50.0] + [0.0] * 15)]
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = nearest_neighbours(table, "id", "vector", F.col("id") % 50 == 0, count=20, leaf_rows=10)
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {20} and found.filter("query_id = 5000").count() == 20
+
+
 def test_odd_and_empty_tables(spark):
     labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(7)] + [(None, 1, 1), (3, None, None)], "doc_id long, quality int, toxic int")
     docs = odd_rows(spark).withColumn("lang", F.when(F.col("doc_id") > 2, "en"))

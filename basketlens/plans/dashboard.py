@@ -1,7 +1,8 @@
 """What the dashboard shows, gathered into one long table.
 
 Panels: segment profiles by cluster id, the revenue forecast, every run,
-the newest elbow curve and the accuracy leaderboard.  Each panel row is
+the newest elbow curve and the accuracy leaderboard.  Runs are those of the
+``run_log`` table and those that trainings on this cluster have logged since.  Each panel row is
 kept as JSON next to its panel name and sort key, so one table carries
 panels with different columns and a reader filters by panel.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.operators import runs as rl
 from basketlens.plans import forecasting, modeling, runs
 
 
@@ -22,14 +24,15 @@ def _panel(name: str, df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def dashboard_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All dashboard panels as (panel, key, payload) rows."""
+def dashboard_extract(spark: SparkSession, tables_dir: str, run_log: str | None = None) -> DataFrame:
+    """All dashboard panels as (panel, key, payload) rows; ``run_log`` is where trainings log, by default the cluster's own."""
+    log = runs.every_run(spark, tables_dir, run_log)
     panels = [
         _panel("segment_profiles", modeling.segment_reporting(spark, tables_dir), "Customer_Segment"),
         _panel("forecast", forecasting.revenue_forecast(spark, tables_dir), "ds"),
-        _panel("runs", runs.runs_wide(spark, tables_dir), "run_id"),
-        _panel("elbow_curve", runs.elbow_metric_curve(spark, tables_dir), "k"),
-        _panel("leaderboard", runs.model_leaderboard(spark, tables_dir), "run_id"),
+        _panel("runs", rl.runs_wide(log), "run_id"),
+        _panel("elbow_curve", runs.newest_curve(log), "k"),
+        _panel("leaderboard", rl.leaderboard(log), "run_id"),
     ]
     out = panels[0]
     for p in panels[1:]:

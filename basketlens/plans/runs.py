@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import runs as rl
 from basketlens.operators.clustering import elbow_point
+from basketlens.session import lasting_dir, path_exists
 from basketlens.sources.tables import read_table
 
 CLUSTERING_RUN = "Customer_Clustering"
@@ -126,6 +127,17 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "run_log")
 
 
+def training_log(spark: SparkSession) -> str:
+    """Path of the run log that all trainings on this cluster append to."""
+    return lasting_dir(spark, "run_log")
+
+
+def every_run(spark: SparkSession, tables_dir: str, run_log: str | None = None) -> DataFrame:
+    """The ``run_log`` table together with what trainings have appended to ``run_log`` (by default the cluster's own) so far."""
+    log, path = _log(spark, tables_dir), run_log or training_log(spark)
+    return log.unionByName(spark.read.schema(rl.RUN_LOG_SCHEMA).parquet(path)) if path_exists(spark, path) else log
+
+
 def runs_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per run with the latest value of each known metric and parameter."""
     return rl.runs_wide(_log(spark, tables_dir))
@@ -138,7 +150,11 @@ def latest_run_per_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def elbow_metric_curve(spark: SparkSession, tables_dir: str, run_name: str = CLUSTERING_RUN) -> DataFrame:
     """WCSS and silhouette per k of the newest clustering sweep, paired by step."""
-    log = _log(spark, tables_dir)
+    return newest_curve(_log(spark, tables_dir), run_name)
+
+
+def newest_curve(log: DataFrame, run_name: str = CLUSTERING_RUN) -> DataFrame:
+    """(k, WCSS, Silhouette) of a log's newest run of that name."""
     newest = rl.latest_runs(log).filter(F.col("run_name") == run_name).select("run_id")
     curve = rl.metric_curve(log, newest)
     return curve.select(F.col("step").alias("k"), "WCSS", F.col("silhouette_score").alias("Silhouette"))

@@ -24,6 +24,7 @@ from basketlens.functions.money import spend_total
 from basketlens.operators.runs import append_run_log
 from basketlens.plans import customers, deliveries, forecasting, modeling
 from basketlens.plans.cleaning import invoice_cleaning
+from basketlens.plans.runs import training_log
 from basketlens.session import path_exists, work_dir
 from basketlens.sources.tables import read_table
 
@@ -107,13 +108,14 @@ def stage_run_with_restart(spark: SparkSession, tables_dir: str, base: str | Non
 def training_run_record(spark: SparkSession, tables_dir: str, run_log: str | None = None) -> DataFrame:
     """Train every model once and append what each run logged to ``run_log``; return the new rows.
 
-    Earlier rows of the run log stay.
+    By default all trainings on a cluster share one run log, which the
+    dashboard reads.  Earlier rows of the run log stay.
     """
     base = work_dir(spark, "training")
     stages = [stage for stage in REPORTING_STAGES + MODEL_STAGES if stage[0] != "segment_reporting"]
     run_stages(spark, tables_dir, base, stages)
     logged = spark.read.parquet(*[os.path.join(base, name, "run_log") for name, _ in stages[2:]])
-    append_run_log(logged, run_log or work_dir(spark, "run_log"))
+    append_run_log(logged, run_log or training_log(spark))
     return logged
 
 

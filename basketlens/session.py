@@ -78,12 +78,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path for one job run below the checkpoint folder."""
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder path below the checkpoint folder that every job run finds under this name."""
     base = ensure_checkpoint_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return os.path.join(base, "basketlens", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(base, "basketlens", name)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder path for one job run below the checkpoint folder."""
+    return lasting_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 _SHIPPED: set[str] = set()

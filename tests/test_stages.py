@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 
 from basketlens.operators.runs import append_run_log
 from basketlens.plans import stages as st
+from basketlens.plans.dashboard import dashboard_extract
+from basketlens.plans.runs import every_run, training_log
 from basketlens.plans.stages import run_stages
 from pyspark.sql import functions as F
 
@@ -57,3 +60,21 @@ def test_training_runs_join_the_earlier_ones(spark, small, scratch):
     assert 2 <= int(logged["Customer_Clustering_Final", "optimal_k"].text) <= 10
     assert rows.filter("start_time > logged_at or logged_at > end_time").isEmpty()
     assert rows.select("run_id").distinct().count() == rows.select("run_id", "start_time", "end_time").distinct().count() == 7
+
+    panels = dashboard_extract(spark, small, log).collect()
+    shown = {name: {r.key: json.loads(r.payload) for r in panels if r.panel == name} for name in {r.panel for r in panels}}
+    earlier = spark.read.parquet(f"{small}/run_log.parquet").select("run_id").distinct().count()
+    assert len(shown["runs"]) == earlier + 7
+    forest = logged["RandomForest", "accuracy"]
+    assert shown["leaderboard"][forest.run_id]["Score"] == forest.value
+    sweep = {str(r.step): r.value for r in rows.filter("run_name = 'Customer_Clustering' and key = 'WCSS'").collect()}
+    assert {k: row["WCSS"] for k, row in shown["elbow_curve"].items()} == sweep
+    assert shown["segment_profiles"] and shown["forecast"]
+
+
+def test_trainings_share_one_run_log(spark, small):
+    row = spark.read.parquet(f"{small}/run_log.parquet").limit(1)
+    before = every_run(spark, small).count()
+    append_run_log(row, training_log(spark))
+    append_run_log(row, training_log(spark))
+    assert every_run(spark, small).count() == before + 2

@@ -1,11 +1,16 @@
-"""Jobs on how customers return and how they rank: cohort retention and RFM scores."""
+"""Jobs on how customers return, what they buy next and how they rank."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.dates import month_after
+from basketlens.functions.money import spend_total
+from basketlens.operators.lifetime import expect_purchases
 from basketlens.operators.ranking import running_totals
+from basketlens.operators.recommend import recommend
+from basketlens.operators.sequences import common_sequences
 from basketlens.plans.cleaning import CLEAN_LINES_SQL, clean_invoice_lines
 from basketlens.plans.customers import RFM_FEATURES_SQL, rfm_features
 from basketlens.session import work_dir
@@ -115,3 +120,35 @@ def repurchase_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     at_risk = counted.withColumn("at_risk", F.sum("customers").over(Window.orderBy(F.desc("days")))).filter("returned > 0")
     left = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days"))
     return at_risk.select("days", "at_risk", "returned", left.alias("not_returned"))
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Per customer: the chance of still being active, and purchases and spend to expect in the next ``days`` days.
+
+    A purchase is a day with clean lines.  The forecast starts on the first
+    day of the month after the latest purchase of any customer.
+    """
+    dated = clean_invoice_lines(spark, tables_dir).filter(F.col("InvoiceDate").isNotNull())
+    day = F.to_date("InvoiceDate")
+    totals = stage_table(dated.groupBy("CustomerID").agg(F.min(day).alias("first"), F.max(day).alias("last"), F.count_distinct(day).alias("n"), spend_total().alias("spend")), work_dir(spark, "purchase_histories"))
+    anchor = totals.agg(month_after(F.max("last")).alias("anchor"))  # one row
+    customers = totals.crossJoin(F.broadcast(anchor)).select(
+        "CustomerID", (F.col("n") - 1).alias("repeat_days"), F.date_diff("last", "first").alias("active_span"), F.date_diff("anchor", "first").alias("age"), (F.col("spend") / F.col("n")).alias("day_spend")
+    )
+    expected = expect_purchases(customers, days)
+    return expected.select(*customers.columns, "p_alive", "expected_purchases", (F.col("expected_purchases") * F.col("day_spend")).alias("expected_spend"), "r", "alpha", "a", "b")
+
+
+def purchase_sequences(spark: SparkSession, tables_dir: str, max_gap_days: int = 30, min_share: float = 0.05) -> DataFrame:
+    """Products that many customers buy one after another on later days, each at most ``max_gap_days`` after the one before."""
+    dated = clean_invoice_lines(spark, tables_dir).filter(F.col("InvoiceDate").isNotNull())
+    days = F.collect_set(F.unix_date(F.to_date("InvoiceDate"))).alias("days")
+    bought = stage_table(dated.groupBy("CustomerID", "StockCode").agg(days), work_dir(spark, "product_days"))
+    return common_sequences(bought, bought.select("CustomerID").distinct().count(), max_gap_days, min_share)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str, count: int = 10) -> DataFrame:
+    """The ``count`` products per customer that fit best among those they never bought, best first."""
+    lines = clean_invoice_lines(spark, tables_dir)
+    bought = lines.groupBy("CustomerID", "StockCode").agg(F.count(F.lit(1)).alias("times"))
+    return recommend(stage_table(bought, work_dir(spark, "bought_products")), count)

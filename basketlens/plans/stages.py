@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.money import spend_total
-from basketlens.operators.runs import append_run_log
+from basketlens.operators.runs import append_run_log, metric_values, run_attributes
 from basketlens.plans import customers, deliveries, forecasting, modeling
 from basketlens.plans.cleaning import invoice_cleaning
 from basketlens.plans.runs import training_log
 from basketlens.session import path_exists, work_dir
+from basketlens.sources.files import stage_table
 from basketlens.sources.tables import read_table
 
 log = logging.getLogger("basketlens")
@@ -63,6 +64,15 @@ def _forecast(spark: SparkSession, tables: str, out: str) -> object:
     return forecasting.revenue_forecast(spark, tables, out, revenue=_earlier(spark, out, "customer_feature_build", "revenue_timeseries"))
 
 
+# The metric by which each model's runs are compared.
+MODEL_SCORES = {
+    "RandomForest": "accuracy",
+    "LogisticRegression": "accuracy",
+    "DecisionTree": "accuracy",
+    "Churn_Prediction": "auc",
+    "Customer_Clustering_Final": "final_silhouette_score",
+}
+
 REPORTING_STAGES: list[Stage] = [
     ("invoice_cleaning", invoice_cleaning),
     ("customer_feature_build", _features),
@@ -119,6 +129,39 @@ def training_run_record(spark: SparkSession, tables_dir: str, run_log: str | Non
     return logged
 
 
+def _scores(runs: DataFrame) -> DataFrame:
+    """The finished runs of the main experiment with their model's score: run_name, metric, run_id, start_time, score."""
+    attributes = run_attributes(runs).filter((F.col("experiment_id") == "0") & (F.col("status") == "FINISHED"))
+    scored = F.create_map(*[F.lit(v) for pair in MODEL_SCORES.items() for v in pair])
+    values = metric_values(runs, sorted(set(MODEL_SCORES.values()))).filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    return attributes.join(values, "run_id").filter(F.col("key") == scored[F.col("run_name")]).select("run_name", F.col("key").alias("metric"), "run_id", "start_time", F.col("value").alias("score"))
+
+
+def retraining_report(spark: SparkSession, tables_dir: str, run_log: str | None = None) -> DataFrame:
+    """Train every model anew, add the runs to the log and compare each model's score with its earlier runs.
+
+    A log that doesn't exist yet at ``run_log`` starts with the rows of the
+    ``run_log`` table.  Models whose score fell are logged as warnings.
+    """
+    place = run_log or work_dir(spark, "retraining_log")
+    if not path_exists(spark, place):
+        append_run_log(read_table(spark, tables_dir, "run_log"), place)
+    order = F.struct("start_time", "run_id")
+    earlier = _scores(spark.read.parquet(place)).groupBy("run_name").agg(
+        F.count(F.lit(1)).alias("earlier_runs"), F.max_by("run_id", order).alias("previous_run_id"), F.max_by("score", order).alias("previous_score"), F.max("score").alias("best_score")
+    )
+    earlier = stage_table(earlier, work_dir(spark, "earlier_scores"))  # before the new runs join the log
+    new = _scores(training_run_record(spark, tables_dir, place)).select("run_name", "metric", F.col("run_id").alias("new_run_id"), F.col("score").alias("new_score"))
+    compared = new.join(earlier, "run_name", "left").select(
+        "run_name", "metric", "new_run_id", "new_score", F.coalesce("earlier_runs", F.lit(0)).cast("long").alias("earlier_runs"),
+        "previous_run_id", "previous_score", "best_score", (F.col("new_score") - F.col("previous_score")).alias("change"),
+    )
+    report = stage_table(compared, work_dir(spark, "retraining_report"))
+    for row in report.filter("change < 0").collect():  # one row per model at most
+        log.warning("%s got worse: %s fell from %.4f to %.4f", row.run_name, row.metric, row.previous_score, row.new_score)
+    return report
+
+
 def stage_table_reconciliation(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Run the stages up to reporting and compare rows, customers and spend of the tables they wrote.
 

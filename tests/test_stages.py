@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+from collections import defaultdict
 
 import pytest
 
-from basketlens.operators.runs import append_run_log
+from basketlens.operators.runs import append_run_log, metrics_long
 from basketlens.plans import stages as st
 from basketlens.plans.dashboard import dashboard_extract
 from basketlens.plans.runs import every_run, training_log
@@ -78,3 +79,29 @@ def test_trainings_share_one_run_log(spark, small):
     append_run_log(row, training_log(spark))
     append_run_log(row, training_log(spark))
     assert every_run(spark, small).count() == before + 2
+
+
+def test_retraining_compares_with_earlier_runs(spark, small, scratch, monkeypatch, caplog):
+    scores = {"RandomForest": ("accuracy", 0.5), "Churn_Prediction": ("auc", 2.0)}
+
+    def train(spark, tables, place):
+        """Stands for a training; its scores are made up for the test."""
+        runs = [metrics_long(spark.createDataFrame([(value,)], f"{metric} double"), name, [metric]) for name, (metric, value) in scores.items()]
+        rows = spark.createDataFrame(runs[0].union(runs[1]).collect(), runs[0].schema)
+        append_run_log(rows, place)
+        return rows
+
+    monkeypatch.setattr(st, "training_run_record", train)
+    place = os.path.join(scratch, "run_log")
+    first = {r.run_name: r for r in st.retraining_report(spark, small, place).collect()}
+    runs = defaultdict(dict)
+    for r in spark.read.parquet(f"{small}/run_log.parquet").filter("run_name = 'RandomForest' and experiment_id = '0' and status = 'FINISHED' and key = 'accuracy' and kind = 'metric'").collect():
+        runs[r.run_id][r.step, r.logged_at] = (r.start_time, r.value)
+    known = {run: values[max(values)] for run, values in runs.items() if values[max(values)][1] is not None and values[max(values)][1] == values[max(values)][1]}
+    latest = max(known, key=lambda run: (known[run][0], run))
+    forest = first["RandomForest"]
+    assert (forest.earlier_runs, forest.previous_run_id, forest.previous_score, forest.best_score) == (len(known), latest, known[latest][1], max(v for _, v in known.values()))
+    assert forest.change == 0.5 - forest.previous_score and "RandomForest got worse" in caplog.text and "Churn_Prediction" not in caplog.text
+    second = {r.run_name: r for r in st.retraining_report(spark, small, place).collect()}
+    for name, row in second.items():
+        assert (row.previous_run_id, row.previous_score, row.earlier_runs) == (first[name].new_run_id, first[name].new_score, first[name].earlier_runs + 1)

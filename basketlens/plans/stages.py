@@ -130,11 +130,12 @@ def training_run_record(spark: SparkSession, tables_dir: str, run_log: str | Non
 
 
 def _scores(runs: DataFrame) -> DataFrame:
-    """The finished runs of the main experiment with their model's score: run_name, metric, run_id, start_time, score."""
-    attributes = run_attributes(runs).filter((F.col("experiment_id") == "0") & (F.col("status") == "FINISHED"))
-    scored = F.create_map(*[F.lit(v) for pair in MODEL_SCORES.items() for v in pair])
-    values = metric_values(runs, sorted(set(MODEL_SCORES.values()))).filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    return attributes.join(values, "run_id").filter(F.col("key") == scored[F.col("run_name")]).select("run_name", F.col("key").alias("metric"), "run_id", "start_time", F.col("value").alias("score"))
+    """The finished runs of the main experiment with their model's score, if any: run_name, metric, run_id, start_time, score."""
+    metric_of = F.create_map(*[F.lit(v) for pair in MODEL_SCORES.items() for v in pair])
+    compared = F.col("run_name").isin(list(MODEL_SCORES)) & (F.col("experiment_id") == "0") & (F.col("status") == "FINISHED")
+    attributes = run_attributes(runs).filter(compared).withColumn("metric", metric_of[F.col("run_name")])
+    values = metric_values(runs, sorted(set(MODEL_SCORES.values()))).withColumnsRenamed({"key": "metric", "value": "score"})
+    return attributes.join(values, ["run_id", "metric"], "left").select("run_name", "metric", "run_id", "start_time", "score")
 
 
 def retraining_report(spark: SparkSession, tables_dir: str, run_log: str | None = None) -> DataFrame:
@@ -147,7 +148,8 @@ def retraining_report(spark: SparkSession, tables_dir: str, run_log: str | None
     if not path_exists(spark, place):
         append_run_log(read_table(spark, tables_dir, "run_log"), place)
     order = F.struct("start_time", "run_id")
-    earlier = _scores(spark.read.parquet(place)).groupBy("run_name").agg(
+    known = F.col("score").isNotNull() & ~F.isnan("score")
+    earlier = _scores(spark.read.parquet(place)).filter(known).groupBy("run_name").agg(
         F.count(F.lit(1)).alias("earlier_runs"), F.max_by("run_id", order).alias("previous_run_id"), F.max_by("score", order).alias("previous_score"), F.max("score").alias("best_score")
     )
     earlier = stage_table(earlier, work_dir(spark, "earlier_scores"))  # before the new runs join the log

@@ -82,12 +82,12 @@ def test_trainings_share_one_run_log(spark, small):
 
 
 def test_retraining_compares_with_earlier_runs(spark, small, scratch, monkeypatch, caplog):
-    scores = {"RandomForest": ("accuracy", 0.5), "Churn_Prediction": ("auc", 2.0)}
+    scores = {"RandomForest": ("accuracy", 0.5), "Churn_Prediction": ("auc", 2.0), "DecisionTree": ("accuracy", None)}
 
     def train(spark, tables, place):
         """Stands for a training; its scores are made up for the test."""
         runs = [metrics_long(spark.createDataFrame([(value,)], f"{metric} double"), name, [metric]) for name, (metric, value) in scores.items()]
-        rows = spark.createDataFrame(runs[0].union(runs[1]).collect(), runs[0].schema)
+        rows = spark.createDataFrame(runs[0].union(runs[1]).union(runs[2]).collect(), runs[0].schema)
         append_run_log(rows, place)
         return rows
 
@@ -103,5 +103,8 @@ def test_retraining_compares_with_earlier_runs(spark, small, scratch, monkeypatc
     assert (forest.earlier_runs, forest.previous_run_id, forest.previous_score, forest.best_score) == (len(known), latest, known[latest][1], max(v for _, v in known.values()))
     assert forest.change == 0.5 - forest.previous_score and "RandomForest got worse" in caplog.text and "Churn_Prediction" not in caplog.text
     second = {r.run_name: r for r in st.retraining_report(spark, small, place).collect()}
+    assert set(first) == set(second) == set(scores)
+    unscored = second.pop("DecisionTree")
+    assert unscored.new_score is None and unscored.change is None and unscored.previous_run_id == first["DecisionTree"].previous_run_id
     for name, row in second.items():
         assert (row.previous_run_id, row.previous_score, row.earlier_runs) == (first[name].new_run_id, first[name].new_score, first[name].earlier_runs + 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import datetime as dt
 import math
 from collections import defaultdict
@@ -13,6 +14,7 @@ from rows import line, lines_df
 from basketlens.operators.forecast import add_up
 from basketlens.operators.lifetime import beta_nodes, expect_purchases
 from basketlens.operators.recommend import recommend
+from basketlens.operators import sequences
 from basketlens.operators.sequences import common_sequences
 from basketlens.plans import forecasting, loyalty
 
@@ -104,6 +106,14 @@ def test_sequences_equal_walking_all(spark):
     assert max(map(len, found)) > 2 and all(r.support == r.customers / 60 for r in rows)
 
 
+def test_sequences_store_one_row_per_customer(spark, scratch, monkeypatch):
+    """What is stored on the way grows with the customers, not with the orders in which they bought things."""
+    monkeypatch.setattr(sequences, "work_dir", lambda spark, name: scratch)
+    bought = [(f"c{c}", f"p{p}", [p, p + 10]) for c in range(12) for p in range(5)]
+    assert common_sequences(spark.createDataFrame(bought, "CustomerID string, StockCode string, days array<int>"), 12).count() > 20
+    assert [spark.read.parquet(os.path.join(scratch, name)).count() for name in os.listdir(scratch)] == [12]
+
+
 def test_forecasts_add_up_with_the_smallest_moves(spark):
     monday, tuesday = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     rows = [("a", False, monday, 10.0, 1.0), ("b", False, monday, 20.0, 2.0), ("c", False, monday, 5.0, 0.0), ("", True, monday, 44.0, 2.0), ("a", False, tuesday, 1.0, 0.0), ("", True, tuesday, 9.0, 0.0)]

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from basketlens.operators.cleaning import project_columns
+from basketlens.operators.cleaning import project_columns, rejected_lines
 from basketlens.plans import cleaning, customers, runs, segments
+from basketlens.sources.tables import read_table
 
 RELATIONAL = [
     cleaning.invoice_date_parse,
@@ -65,3 +66,12 @@ def test_shuffle_partitions_follow_input_size(spark, small):
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * (1 << 40)) == 400 * 1024
     assert folder_bytes(spark, small) > 0
+
+
+def test_only_likely_repeats_are_compared_in_full(spark, small):
+    """Lines that occur once are set aside by a hash; prices of 0.0 and -0.0 are still equal."""
+    lines = read_table(spark, small, "invoice_lines")
+    assert "LeftSemi" in _plan(rejected_lines(lines))
+    one = lines.filter("Quantity > 0 and CustomerID is not null").limit(1)
+    twice = one.selectExpr("* except (UnitPrice)", "explode(array(0.0D, -0.0D)) as UnitPrice")
+    assert [row["reason"] for row in rejected_lines(twice).collect()] == ["duplicate"]

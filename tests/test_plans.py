@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from rows import line, lines_df
 
 from basketlens.operators.cleaning import project_columns, rejected_lines
 from basketlens.plans import cleaning, customers, runs, segments
-from basketlens.sources.tables import read_table
 
 RELATIONAL = [
     cleaning.invoice_date_parse,
@@ -68,10 +68,8 @@ def test_shuffle_partitions_follow_input_size(spark, small):
     assert folder_bytes(spark, small) > 0
 
 
-def test_only_likely_repeats_are_compared_in_full(spark, small):
+def test_only_likely_repeats_are_compared_in_full(spark):
     """Lines that occur once are set aside by a hash; prices of 0.0 and -0.0 are still equal."""
-    lines = read_table(spark, small, "invoice_lines")
-    assert "LeftSemi" in _plan(rejected_lines(lines))
-    one = lines.filter("Quantity > 0 and CustomerID is not null").limit(1)
-    twice = one.selectExpr("* except (UnitPrice)", "explode(array(0.0D, -0.0D)) as UnitPrice")
+    twice = lines_df(spark, [line(price=0.0), line(price=-0.0), line(stock="other")])
+    assert "LeftSemi" in _plan(rejected_lines(twice))
     assert [row["reason"] for row in rejected_lines(twice).collect()] == ["duplicate"]

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 from corpus_rows import no_rows, odd_rows, random_texts
+from pyspark.sql import functions as F
 
-from basketlens.llm.repeated_text import COVER, COVER_STEP, remove_repeats
+from basketlens.llm.repeated_text import COVER, COVER_STEP, PLACES, remove_repeats, repeated_places
+from basketlens.llm.tables import stored
 
 
 def plain_removal(texts, length):
@@ -50,6 +53,32 @@ def test_removal_equals_looking_up_every_string(spark, length):
     assert sum(0 < e[1] < e[0] for e in expected) > 50
 
 
+def test_a_place_alone_in_one_task_keeps_its_partner_of_another(spark):
+    def rows(shared, single):
+        return [(k, 2 * k + i, 0, 1) for k in shared for i in (0, 1)] + [(k, 2 * k, 0, 1) for k in single]
+
+    low, high = range(50), range(50, 100)
+    tasks = spark.sparkContext.parallelize(rows(low, high) + rows(high, low), 2)
+    found = repeated_places(spark.createDataFrame(tasks, PLACES)).collect()
+    assert {r["part"] for r in found} == set(range(200))
+
+
+def shuffle_files(spark) -> set[str]:
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+    return {name for name in blocks.split("\n") if "shuffle_" in name}
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    table = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "groups")
+    for _ in range(50):  # files are removed in the background
+        if not (left := shuffle_files(spark) - before):
+            break
+        time.sleep(0.1)
+    assert not left
+    assert len(table.collect()) == 7
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = remove_repeats(odd_rows(spark), length=10).collect()
     assert sorted((r["n_bytes"], r["n_removed"]) for r in rows) == sorted([(0, 0), (0, 0), (4, 0), *[(18, 18)] * 4, (1_000_000, 1_000_000), (2, 0)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -16,6 +17,7 @@ from basketlens.llm.language_id import identify_languages
 from basketlens.llm.quality import keep_good, quality_scores
 from basketlens.llm.toxicity import toxicity_severity
 from basketlens.llm.vector_tree import fit_tree, nearest_neighbours
+from basketlens.session import lasting_dir
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +111,19 @@ def test_every_repeated_sequence_counts(spark, order, words, sequences):
         assert rows[i] == pytest.approx(expected, rel=1e-9)
 
 
+def test_scores_leave_only_small_tables(spark):
+    texts = [*random_texts(40, seed=4, vocabulary=25), "unheard words"] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = lasting_dir(spark, "")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    found = language_model_scores(docs, learn_from=F.col("doc_id") < 40, word_share=1.0, sequence_share=1.0)
+    rows = {r.doc_id: tuple(r)[1:] for r in found.collect()}
+    for i, expected in enumerate(plain_scores(texts[:40], texts, 3)):
+        assert rows[i] == pytest.approx(expected, rel=1e-9)
+    # Neither the counts nor a list of the sequences in each text may stay.
+    assert {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before} <= {"code", "sequence-weights", "rare-sums"}
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark, medium):
     table = spark.read.parquet(f"{medium}/embeddings.parquet").toPandas()
     vectors = np.stack(table["embedding"]).astype(float)

@@ -12,7 +12,7 @@ from corpus_rows import no_rows, odd_rows, random_texts
 from pyspark.sql import functions as F
 
 from basketlens.llm import queries
-from basketlens.llm.backoff_lm import DISCOUNT, language_model_scores
+from basketlens.llm.backoff_lm import DISCOUNT, _groups, _places, language_model_scores
 from basketlens.llm.language_id import identify_languages
 from basketlens.llm.quality import keep_good, quality_scores
 from basketlens.llm.toxicity import toxicity_severity
@@ -111,6 +111,16 @@ def test_every_repeated_sequence_counts(spark, order, words, sequences):
         assert rows[i] == pytest.approx(expected, rel=1e-9)
 
 
+def test_sorted_look_ups_find_the_same_places():
+    """Keys in any order, repeated or beyond both ends, belong where a plain binary search puts them."""
+    values = np.array([3, 5, 9], np.uint64)
+    wanted = np.array([9, 0, 5, 2**63, 4, 5, 3], np.uint64)
+    assert _places(values, wanted).tolist() == np.searchsorted(values, wanted).tolist()
+    order, starts = _groups(wanted)
+    assert wanted[order[starts]].tolist() == [0, 3, 4, 5, 9, 2**63] and np.diff(starts, append=len(wanted)).tolist() == [1, 1, 1, 2, 1, 1]
+    assert [len(part) for part in _groups(wanted[:0])] == [0, 0]
+
+
 def test_scores_leave_only_small_tables(spark):
     texts = [*random_texts(40, seed=4, vocabulary=25), "unheard words"] * 2
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
